@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,21 +35,26 @@ def redelivered_rows(actions: DataFrame) -> DataFrame:
             .withColumn("extra", F.col("rows") - F.col("distinct_seq")))
 
 
-def _fold_keyword(text: str | None) -> str | None:
-    if text is None:
-        return None
-    folded = " ".join(unicodedata.normalize("NFC", text).lower().split())
-    return folded or None
-
-
-@pandas_udf(StringType())
-def fold_keyword(texts: pd.Series) -> pd.Series:
-    """Unicode NFC, lower case, trimmed, inner white space runs made one space.
+def keyword_folder():
+    """A pandas function folding keywords: Unicode NFC, lower case, trimmed,
+    inner white space runs made one space; empty results become NULL.
 
     Spark has no built-in Unicode normalisation, so this one step runs as an
-    Arrow-batched pandas function.
+    Arrow-batched pandas function. It is built inside a function so that it
+    travels to the Python workers by value, without needing this package
+    installed there.
     """
-    return texts.map(_fold_keyword)
+    @pandas_udf(StringType())
+    def fold_keyword(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def fold(text):
+            if text is None:
+                return None
+            folded = " ".join(unicodedata.normalize("NFC", text).lower().split())
+            return folded or None
+        return texts.map(fold)
+    return fold_keyword
 
 
 def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
@@ -63,7 +66,7 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     pairs = (actions.where(F.col("search_keyword").isNotNull())
              .groupBy("search_keyword", "session_id")
              .agg(F.count(F.lit(1)).alias("_rows")))
-    folded = (pairs.withColumn("keyword", fold_keyword("search_keyword"))
+    folded = (pairs.withColumn("keyword", keyword_folder()("search_keyword"))
               .where(F.col("keyword").isNotNull()))
     per_keyword = (folded.groupBy("keyword")
                    .agg(F.sum("_rows").cast("long").alias("searches"),

@@ -102,3 +102,22 @@ def product_name_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.product_action_counts(inputs.actions(spark, folder))
+
+
+def synthetic_hot_products(spark: SparkSession, folder: str, actions_per_session: int = 200,
+                           seed: int = 42) -> DataFrame:
+    """The hot products report over a generated action table.
+
+    The generator draws products and cities over the id ranges of the given
+    product and area tables and makes one session per product listing, so
+    the generated table grows with the dimensions.
+    """
+    from clicktrail.sources.synthetic import synthetic_actions
+
+    area_rows, product_rows = inputs.areas(spark, folder), inputs.products(spark, folder)
+    max_city = area_rows.agg(F.max("city_id")).first()[0] or 1
+    n_products, max_product = product_rows.agg(F.count(F.lit(1)), F.max("product_id")).first()
+    generated = synthetic_actions(spark, sessions=max(int(n_products), 1),
+                                  actions=actions_per_session, seed=seed,
+                                  products=int(max_product or 1), cities=int(max_city))
+    return ops.hot_products(generated, area_rows, product_rows)

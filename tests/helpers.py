@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["user_actions", "log_lines", "products", "city_areas", "funnels", "movie_area"]
+TABLES = ["user_actions", "log_lines", "products", "city_areas", "funnels", "movie_area",
+          "events", "nation", "region", "part", "customer"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
