@@ -121,3 +121,9 @@ def synthetic_hot_products(spark: SparkSession, folder: str, actions_per_session
                                   actions=actions_per_session, seed=seed,
                                   products=int(max_product or 1), cities=int(max_city))
     return ops.hot_products(generated, area_rows, product_rows)
+
+
+def approx_users_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    from clicktrail.operators.sketches import approx_users_per_area as estimate
+    return estimate(inputs.actions(spark, folder), inputs.areas(spark, folder),
+                    inputs.products(spark, folder))

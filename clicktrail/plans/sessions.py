@@ -108,3 +108,37 @@ def page_conversion_per_date(spark: SparkSession, folder: str) -> DataFrame:
     transitions = ops.page_transitions(visits, keys=("date", "session_id"))
     return fops.page_conversion_per_date(transitions, funnel_steps(spark, folder),
                                          actions.select("date"))
+
+
+def approx_sessions_per_page(spark: SparkSession, folder: str) -> DataFrame:
+    from clicktrail.operators.sketches import approx_sessions_per_page as estimate
+    return estimate(_visits(spark, folder))
+
+
+def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from clicktrail.operators.sketches import session_length_quantiles
+    return session_length_quantiles(_visits(spark, folder))
+
+
+def page_rank_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of pages over the observed transition counts."""
+    from clicktrail.operators.graph import page_rank
+    return page_rank(transition_counts(spark, folder))
+
+
+def page_hops_from_entry(spark: SparkSession, folder: str, start: str = "1") -> DataFrame:
+    """Shortest hop count from the start page to every reachable page."""
+    from clicktrail.operators.graph import hops_from
+    return hops_from(transition_counts(spark, folder), start)
+
+
+def next_page_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out next-page predictions of a model trained on the action table."""
+    from clicktrail.operators.models import next_page_model as train_and_score
+    return train_and_score(inputs.actions(spark, folder))
+
+
+def pay_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out payment probabilities of a model trained on early session actions."""
+    from clicktrail.operators.models import pay_propensity_model as train_and_score
+    return train_and_score(inputs.actions(spark, folder))
