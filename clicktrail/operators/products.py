@@ -52,7 +52,13 @@ def city_product_clicks(actions: DataFrame) -> DataFrame:
 def _paired(actions: DataFrame, areas: DataFrame, products: DataFrame,
             keys: list[str]) -> DataFrame:
     """Pre-aggregated clicks joined to both dimensions, summed per keys."""
-    counts = city_product_clicks(actions)
+    return clicks_from_counts(city_product_clicks(actions), areas, products, keys)
+
+
+def clicks_from_counts(counts: DataFrame, areas: DataFrame, products: DataFrame,
+                       keys: list[str]) -> DataFrame:
+    """(city_id, click_product_id, rows) counts joined to both dimensions and
+    summed per ``keys`` as click_num."""
     listing = products.select("product_id", "product_name", "extend_info")
     joined = (counts.join(areas.select("city_id", "area_name"), "city_id")
               .join(listing, F.col("click_product_id") == F.col("product_id")))
