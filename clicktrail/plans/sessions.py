@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.config import checkpoint_root
 from clicktrail.operators import funnels as fops
 from clicktrail.operators import sessions as ops
 from clicktrail.operators.series import chart_series
@@ -84,8 +85,13 @@ def page_conversion_from_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    """Funnel conversion from the raw text log (accepted lines, seq = line_id)."""
-    visits = ops.page_visits(inputs.log_actions(spark, folder))
+    """Funnel conversion from the raw text log (accepted lines, seq = line_id).
+
+    The parsed visits are checkpointed once, since pairing reads them several
+    times and parsing text is the expensive part.
+    """
+    checkpoint_root(spark)
+    visits = ops.page_visits(inputs.log_actions(spark, folder)).checkpoint()
     counts = ops.transition_counts(ops.page_transitions(visits))
     return fops.page_conversion(counts, funnel_steps(spark, folder))
 

@@ -44,12 +44,6 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _field(parts: Column, i: int) -> Column:
-    """Field i (0-based) as text; NULL when absent, empty or the word null."""
-    raw = F.when(F.size(parts) > i, parts.getItem(i))
-    return F.when(~raw.isin("", "null"), raw)
-
-
 def _typed(text: Column, field: StructField) -> Column:
     t = field.dataType
     if isinstance(t, LongType):
@@ -63,17 +57,54 @@ def _typed(text: Column, field: StructField) -> Column:
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name"),
                 line: str = "line") -> DataFrame:
-    """Every line with its 13 typed fields and ``reason`` (NULL when accepted)."""
+    """Every line with its 13 typed fields and ``reason`` (NULL when accepted).
+
+    Three projections: split each line once, pick and null the raw fields,
+    then type them. Keeping the split in its own column stops it from being
+    recomputed for every field.
+    """
     body = F.regexp_replace(F.col(line), "\r$", "")
-    parts = F.split(body, "\t", -1)
-    texts = [_field(parts, i) for i in range(len(LOG_FIELDS))]
-    typed = [_typed(t, f).alias(f.name) for t, f in zip(texts, LOG_SCHEMA.fields)]
-    reason = (F.when(body == "", F.lit("blank"))
-              .when(F.size(parts) < 5, F.lit("too_few_fields"))
-              .when(texts[2].isNull(), F.lit("no_session"))
-              .when(texts[3].isNull(), F.lit("no_page"))
-              .when(_typed(texts[4], LOG_SCHEMA["action_time"]).isNull(), F.lit("bad_time")))
-    return lines.select(*keep, *typed, reason.alias("reason"))
+    split = lines.select(*keep, body.alias("_body"))
+    split = split.select(*keep, "_body", F.split("_body", "\t", -1).alias("_parts"))
+    split = split.select(*keep, "_body", F.size("_parts").alias("_n"),
+                         *[F.get("_parts", i).alias(f"_raw{i}") for i in range(len(LOG_FIELDS))])
+    texts = split.select(
+        *keep, "_body", "_n",
+        *[F.when(~F.col(f"_raw{i}").isin("", "null"), F.col(f"_raw{i}")).alias(f"_t{i}")
+          for i in range(len(LOG_FIELDS))])
+    typed = texts.select(
+        *keep, "_body", "_n",
+        *[_typed(F.col(f"_t{i}"), f).alias(f.name) for i, f in enumerate(LOG_SCHEMA.fields)])
+    reason = (F.when(F.col("_body") == "", F.lit("blank"))
+              .when(F.col("_n") < 5, F.lit("too_few_fields"))
+              .when(F.col("session_id").isNull(), F.lit("no_session"))
+              .when(F.col("page_id").isNull(), F.lit("no_page"))
+              .when(F.col("action_time").isNull(), F.lit("bad_time")))
+    return typed.select(*keep, *LOG_FIELDS, reason.alias("reason"))
+
+
+def _rows_where(parsed: DataFrame, accepted: bool, fail: bool = False) -> DataFrame:
+    """Accepted (or rejected) parsed rows.
+
+    Written as a generator over a one-element array instead of a filter: a
+    filter would be pushed below the parsing projections and repeat the
+    split for every field it tests, while a generator's condition stays on
+    top of the parsed columns.
+    """
+    cols = parsed.columns
+    row = F.array(F.struct(*cols))
+    if fail:
+        def test(r):
+            return F.when(r["reason"].isNotNull(), F.raise_error(
+                F.concat(F.lit("rejected log line: "), r["reason"]))).isNull()
+    elif accepted:
+        def test(r):
+            return r["reason"].isNull()
+    else:
+        def test(r):
+            return r["reason"].isNotNull()
+    keep = F.filter(row, test)
+    return parsed.select(F.inline(keep)).select(*cols)
 
 
 def scan_action_log(lines: DataFrame, on_bad: str = "drop",
@@ -87,20 +118,16 @@ def scan_action_log(lines: DataFrame, on_bad: str = "drop",
     if on_bad == "keep":
         return parsed
     if on_bad == "fail":
-        checked = F.when(F.col("reason").isNotNull(),
-                         F.raise_error(F.concat(F.lit("rejected log line: "),
-                                                F.col("reason"))))
-        parsed = parsed.where(F.coalesce(checked.isNull(), F.lit(True)))
-        return parsed.drop("reason")
+        return _rows_where(parsed, accepted=True, fail=True).drop("reason")
     if on_bad != "drop":
         raise ValueError(f"on_bad must be drop, fail or keep, not {on_bad!r}")
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    return _rows_where(parsed, accepted=True).drop("reason")
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines unchanged, with the first reason: the quarantine rows."""
     parsed = parse_lines(lines, keep=("line_id", "file_name", "line"))
-    return (parsed.where(F.col("reason").isNotNull())
+    return (_rows_where(parsed, accepted=False)
             .select("line_id", "file_name", "line", "reason"))
 
 
