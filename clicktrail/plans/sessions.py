@@ -148,3 +148,33 @@ def pay_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out payment probabilities of a model trained on early session actions."""
     from clicktrail.operators.models import pay_propensity_model as train_and_score
     return train_and_score(inputs.actions(spark, folder))
+
+
+def conversion_from_text_log(spark: SparkSession, log_path: str,
+                             funnels: DataFrame) -> DataFrame:
+    """Funnel conversion straight from tab-separated log files.
+
+    Lines are read with their input position (file, split, line), bad lines
+    are rejected before pairing, and time ties follow the input position.
+    """
+    from clicktrail.sources.action_log import read_log_text, scan_action_log
+    lines = read_log_text(spark, log_path)
+    accepted = scan_action_log(lines.drop("line_id"), keep=("line_pos",))
+    visits = ops.page_visits(accepted.withColumnRenamed("line_pos", "seq"))
+    checkpoint_root(spark)
+    counts = ops.transition_counts(ops.page_transitions(visits.checkpoint()))
+    return fops.page_conversion(counts, fops.funnel_steps(funnels))
+
+
+def print_page_conversion(conversion: DataFrame, out=None) -> None:
+    """Print the conversion rows, one per funnel step, in funnel and step order.
+
+    The rows are bounded by the number of funnel steps, so they are brought
+    to the driver for printing.
+    """
+    import sys
+    stream = out or sys.stdout
+    for r in conversion.orderBy("funnel_id", "step").toLocalIterator():
+        pct = "NULL" if r["pct"] is None else f"{r['pct']:.2f}"
+        print(f"{r['funnel_id']}\t{r['step']}\t{r['edge']}\t{r['n']}\t{r['base']}\t{pct}",
+              file=stream)

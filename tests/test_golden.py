@@ -82,7 +82,8 @@ def test_page_conversion_golden(spark):
     funnels = spark.createDataFrame([(1, "1,3,6,9"), (2, "1,3,9,6"), (3, "3,6,3,6"), (4, "1")],
                                     "funnel_id int, pages string")
     got = [tuple(r) for r in fops.page_conversion(sops.transition_counts(transitions),
-                                                  fops.funnel_steps(funnels)).collect()]
+                                                  fops.funnel_steps(funnels))
+           .orderBy("funnel_id", "step").collect()]
     assert got == [
         (1, 1, "1_3", 2, 3, 66.67), (1, 2, "3_6", 4, 2, 200.0), (1, 3, "6_9", 1, 4, 25.0),
         (2, 1, "1_3", 2, 3, 66.67), (2, 2, "3_9", 0, 2, 0.0), (2, 3, "9_6", 0, 0, None),

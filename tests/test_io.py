@@ -89,3 +89,27 @@ def test_chart_payload_bytes_from_database(spark):
     jdbc.write_jdbc(chart, url, "chart", mode="overwrite", properties=DERBY)
     body = database.payload_bytes(database.chart_from_database(spark, url, "chart", DERBY))
     assert body == '{"data1":["北京","b"],"data2":["1.50",null]}'.encode("utf-8")
+
+
+def test_conversion_from_text_files_matches_table_route(spark):
+    from clicktrail.plans import sessions
+    folder = data_dir("sf0.001")
+    target = os.path.join(_fresh(), "log")
+    actions = inputs.actions(spark, folder)
+    # Keep one copy of each delivered line and write in input order, so the
+    # file position breaks time ties the way seq does.
+    ordered = actions.dropDuplicates(["seq"]).orderBy("seq")
+    action_log.write_action_log(ordered.coalesce(1), target)
+    funnels = inputs.funnels(spark, folder)
+    from_text = sessions.conversion_from_text_log(spark, target, funnels)
+    from clicktrail.operators import funnels as fops
+    from clicktrail.operators import sessions as sops
+    visits = sops.page_visits(ordered.where("session_id <> 'null' AND page_id <> 'null'"))
+    expected = fops.page_conversion(sops.transition_counts(sops.page_transitions(visits)),
+                                    fops.funnel_steps(funnels))
+    assert sorted(map(tuple, from_text.collect()), key=str) == sorted(
+        map(tuple, expected.collect()), key=str)
+    import io
+    buffer = io.StringIO()
+    sessions.print_page_conversion(from_text, buffer)
+    assert len(buffer.getvalue().splitlines()) == from_text.count()
