@@ -173,12 +173,14 @@ def format_lines(actions: DataFrame) -> DataFrame:
     return actions.select(F.concat_ws("\t", *[text(n) for n in LOG_FIELDS]).alias("line"))
 
 
-def write_action_log(actions: DataFrame, path: str, mode: str = "overwrite",
+def write_action_log(actions: DataFrame, path: str, mode: str = "errorifexists",
                      compression: str | None = None) -> None:
     """Write rows as a folder of tab-separated text part files.
 
-    Overwrites earlier output by default. The text is built with built-in
-    expressions and written by the text sink, so nothing is quoted.
+    The text is built with built-in expressions and written by the text sink,
+    so nothing is quoted. By default an existing folder is an error; pass
+    ``mode="overwrite"`` to replace earlier output, which deletes what the
+    folder held, so only do that for folders the caller owns.
     """
     writer = format_lines(actions).write.mode(mode)
     if compression:

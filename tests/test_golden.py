@@ -135,6 +135,7 @@ def test_funnel_steps_keep_elements_exactly(spark):
 
 
 def test_bad_lines(spark):
+    # Broken log lines made up for this test.
     tab = "\t"
     good = tab.join(["2024-01-01", "7", "abc", "3", "2024-01-01 09:00:00"])
     lines = spark.createDataFrame(
@@ -173,3 +174,12 @@ def test_transitions_equal_visits_minus_sessions(spark):
     sessions = visits.select("session_id").distinct().count()
     assert sops.page_transitions(visits).count() == visits.count() - sessions
     assert visits.agg(F.count("*")).first()[0] == 20
+
+
+def test_sql_text_report_equals_dataframe_report(spark):
+    from clicktrail.plans import products, views
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    by_sql = [tuple(r) for r in views.hot_products_by_sql(spark, folder).collect()]
+    by_frames = [tuple(r) for r in products.hot_products(spark, folder).collect()]
+    assert by_sql == by_frames

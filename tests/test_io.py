@@ -28,7 +28,8 @@ def test_text_log_round_trip(spark):
     actions = inputs.actions(spark, data_dir("sf0.001"))
     target = os.path.join(_fresh(), "log")
     action_log.write_action_log(actions, target)
-    action_log.write_action_log(actions, target)  # overwrite, not append
+    # This test owns the folder, so replacing its content is safe here.
+    action_log.write_action_log(actions, target, mode="overwrite")
     lines = action_log.read_log_text(spark, target)
     assert lines.count() == actions.count()
     back = action_log.scan_action_log(lines.drop("line_pos"))
