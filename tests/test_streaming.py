@@ -69,3 +69,34 @@ def test_late_visit_replaces_a_pair(spark):
         early.unionByName(late))))
     assert got == {(r.src, r.dst): r.n for r in batch.collect()}
     assert got == {("1", "2"): 1, ("2", "3"): 1, ("3", "4"): 1}
+
+
+def test_late_visits_across_days(spark):
+    root = tempfile.mkdtemp(prefix="clicktrail-days-")
+    source = os.path.join(root, "source")
+    schema = running.ACTION_SCHEMA
+
+    def row(seq, page, day, hour=9):
+        t = dt.datetime(2024, 1, day, hour)
+        return (seq, t.date(), 1, "s", page, t, None, "click", None, None, None, None, None, None)
+    batches = [
+        [row(0, "1", 1), row(1, "3", 3), row(2, "5", 5), row(3, "7", 7), row(4, "9", 9)],
+        [row(5, "6", 5, 12)],                 # after the day-5 visit
+        [row(6, "2", 2), row(7, "8", 8)],     # two late visits with untouched days between
+        [row(8, "0", 1, 8), row(9, "5", 5)],  # before the first visit; a repeat
+    ]
+    frames = [spark.createDataFrame(b, schema) for b in batches]
+
+    def run():
+        running.start_transition_counts(running.action_stream(spark, f"{source}/*", 1),
+                                        f"{root}/state", f"{root}/ckpt").awaitTermination()
+    for i, frame in enumerate(frames):
+        _stage(spark, [frame], source, i)
+        run()
+    got = {(r.src, r.dst): r.n for r in running.running_transition_counts(
+        spark, f"{root}/state").collect()}
+    whole = frames[0]
+    for f in frames[1:]:
+        whole = whole.unionByName(f)
+    batch = sops.transition_counts(sops.page_transitions(sops.page_visits(whole)))
+    assert got == {(r.src, r.dst): r.n for r in batch.collect()}
