@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,16 @@ def _nodes(counts: DataFrame) -> DataFrame:
             .unionByName(counts.select(F.col("dst").alias("page_id"))).distinct())
 
 
-def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
-              max_rounds: int = 1000, doublings: int = 5) -> DataFrame:
+def _store(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder, computing the rows only once."""
+    df = df.persist()
+    stored = df.checkpoint(eager=True)
+    df.unpersist()
+    return stored
+
+
+def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
+              doublings: int = 5) -> DataFrame:
     """Stationary visit share of a damped random walk over weighted page pairs.
 
     rank(q) = (1 - d)/N + d (sum_p rank(p) w(p, q) / out(p) + D/N), where D is
@@ -33,20 +43,23 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-13
     T is first composed with itself ``doublings`` times (T o T has matrix
     (dP')^2 and offset b + dP'b), so each round advances 2^doublings steps
     with one join and aggregation. Composition can fill in the edge table;
-    use fewer doublings on large sparse graphs. Rounds stop when the largest
-    change of x is below ``tolerance``; x is divided by its total once.
+    use fewer doublings on large sparse graphs. P' has column sums at most 1,
+    so after k steps the error is at most d^k (1/(1-d) + 1) while every entry
+    is at least 1/N; the number of rounds for a relative error below
+    ``tolerance`` follows from that bound, without convergence checks.
     """
     spark = counts.sparkSession
     checkpoint_root(spark)
-    nodes = _nodes(counts).checkpoint()
+    # The edge table feeds several derived tables; store it once.
+    counts = _store(counts.select("src", "dst", "n"))
+    nodes = _store(_nodes(counts))
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out = counts.groupBy("src").agg(F.sum("n").alias("_out"))
-    matrix = (counts.join(out, "src")
-              .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("_out")).alias("w"))
-              .checkpoint())
-    offset = nodes.withColumn("x", F.lit(1.0 / n)).checkpoint()
+    matrix = _store(counts.join(out, "src")
+                    .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("_out")).alias("w")))
+    offset = _store(nodes.withColumn("x", F.lit(1.0 / n)))
 
     def apply(m: DataFrame, x: DataFrame, b: DataFrame) -> DataFrame:
         flow = (x.join(m, x["page_id"] == m["src"])
@@ -55,20 +68,17 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-13
                 .select("page_id", (F.col("x") + F.coalesce("_in", F.lit(0.0))).alias("x")))
 
     for _ in range(doublings):
-        offset = apply(matrix, offset, offset).checkpoint()
+        offset = _store(apply(matrix, offset, offset))
         left = matrix.select("src", F.col("dst").alias("_mid"), F.col("w").alias("_w1"))
         right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("w").alias("_w2"))
-        matrix = (left.join(right, "_mid").groupBy("src", "dst")
-                  .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")).checkpoint())
+        matrix = _store(left.join(right, "_mid").groupBy("src", "dst")
+                        .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")))
 
+    bound = 1.0 / (1.0 - damping) + 1.0
+    steps = math.ceil(math.log(tolerance / (n * bound)) / math.log(damping))
     x = offset
-    for _ in range(max_rounds):
-        previous = x
-        x = apply(matrix, x, offset).checkpoint()
-        change = (x.join(previous.withColumnRenamed("x", "_prev"), "page_id")
-                  .agg(F.max(F.abs(F.col("x") - F.col("_prev")))).first()[0])
-        if change is None or change < tolerance:
-            break
+    for _ in range(max(1, math.ceil(steps / 2 ** doublings))):
+        x = _store(apply(matrix, x, offset))
     total = x.agg(F.sum("x")).first()[0]
     return x.select("page_id", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -81,11 +91,11 @@ def hops_from(counts: DataFrame, start: str = "1", max_hops: int = 10_000) -> Da
     """
     spark = counts.sparkSession
     checkpoint_root(spark)
-    edges = counts.select("src", "dst").distinct().checkpoint()
+    edges = _store(counts.select("src", "dst").distinct())
     reached = (edges.select(F.col("src").alias("page_id"))
                .unionByName(edges.select(F.col("dst").alias("page_id")))
                .where(F.col("page_id") == start).distinct()
-               .select("page_id", F.lit(0).alias("hops")).checkpoint())
+               .select("page_id", F.lit(0).alias("hops")))
     frontier = reached
     hops = 0
     while hops < max_hops:
@@ -93,9 +103,10 @@ def hops_from(counts: DataFrame, start: str = "1", max_hops: int = 10_000) -> Da
         nxt = (frontier.join(edges, frontier["page_id"] == edges["src"])
                .select(F.col("dst").alias("page_id")).distinct()
                .join(reached, "page_id", "left_anti")
-               .select("page_id", F.lit(hops).alias("hops")).checkpoint())
+               .select("page_id", F.lit(hops).alias("hops")))
+        nxt = _store(nxt)
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = _store(reached.unionByName(nxt))
         frontier = nxt
     return reached
