@@ -1,10 +1,10 @@
 """Page graph measures over observed transitions: PageRank and hop distance.
 
-Both iterate DataFrame joins over the edge table; every few rounds the
+Both iterate DataFrame joins over the edge table; after every round the
 current state is checkpointed to the shared checkpoint folder, which cuts the
-growing lineage and lets a lost executor resume from stored state. Only one
-number per check (the largest change, or the frontier size) reaches the
-driver.
+growing lineage and lets a lost executor resume from stored state. Only
+single numbers reach the driver: the node count and rank total for PageRank,
+whether the frontier is empty for the hop search.
 """
 
 from __future__ import annotations
