@@ -114,3 +114,11 @@ def test_conversion_from_text_files_matches_table_route(spark):
     buffer = io.StringIO()
     sessions.print_page_conversion(from_text, buffer)
     assert len(buffer.getvalue().splitlines()) == from_text.count()
+
+
+def test_command_line_prints_the_report(spark, capsys):
+    from clicktrail.__main__ import main
+    main(["hot-products", data_dir("sf0.001"), "--k", "2"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert lines and all(len(line.split("\t")) == 6 for line in lines)
+    assert max(int(line.split("\t")[5]) for line in lines) <= 2
