@@ -50,7 +50,8 @@ def synthetic_actions(spark: SparkSession, sessions: int = 10, actions: int = 20
     kind = F.element_at(F.array(*[F.lit(t) for t in ACTION_TYPES]),
                         (_draw(seed, "type", F.col("id"), len(ACTION_TYPES)) + 1).cast("int"))
     words = F.array(*[F.lit(w) for w in keywords])
-    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    # Built from text so no time zone takes part.
+    start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
     offset = _draw(seed, "start", session_no, 86400 - actions) + step
     product = _draw(seed, "product", F.col("id"), products) + 1
     category = (_draw(seed, "category", F.col("id"), categories) + 1).cast("string")
@@ -60,7 +61,7 @@ def synthetic_actions(spark: SparkSession, sessions: int = 10, actions: int = 20
 
     table = rows.select(
         F.col("id").alias("seq"),
-        F.lit(day).alias("date"),
+        F.lit(day.isoformat()).cast("date").alias("date"),
         (_draw(seed, "user", session_no, users) + 1).alias("user_id"),
         F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("session"),
                           session_no.cast("string"))).alias("session_id"),
