@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so it must be
-    storage every executor can reach (HDFS, S3, ...). It is never invented here:
-    a missing setting is a configuration error on a cluster.
+    storage every executor can reach (HDFS, S3, ...). On a cluster a missing
+    setting is a configuration error. Only a local-mode session, whose
+    executors all run on this machine, gets a fresh local folder when the
+    setting is absent.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="clicktrail-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
