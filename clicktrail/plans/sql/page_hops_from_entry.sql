@@ -8,7 +8,8 @@ moves AS (
   FROM visits),
 edges AS (SELECT DISTINCT src, dst FROM moves WHERE dst IS NOT NULL),
 walk(page_id, hops) AS (
-  SELECT src, 0 FROM edges WHERE src = '1'
+  SELECT DISTINCT page_id, 0 FROM (SELECT src AS page_id FROM edges UNION SELECT dst FROM edges) nodes
+  WHERE page_id = '1'
   UNION
   SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.page_id WHERE w.hops < 64)
 SELECT page_id, CAST(min(hops) AS INT) AS hops FROM walk GROUP BY page_id
