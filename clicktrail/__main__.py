@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     hot = sub.add_parser("hot-products", help="print the hot products report")
     hot.add_argument("folder")
     hot.add_argument("--k", type=int, default=3)
-    ing = sub.add_parser("ingest", help="ingest landing log rows until stopped")
+    ing = sub.add_parser("ingest", help="ingest text log files as they land, until stopped")
     for name in ("source", "table", "quarantine", "checkpoint"):
         ing.add_argument(name)
     args = parser.parse_args(argv)
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
             print("\t".join("NULL" if v is None else str(v) for v in row))
     else:
         from clicktrail.streaming import ingest
-        ingest.start_ingest(ingest.log_line_stream(spark, args.source), args.table,
+        ingest.start_ingest(ingest.text_log_stream(spark, args.source), args.table,
                             args.quarantine, args.checkpoint,
                             available_now=False).awaitTermination()
 

@@ -11,6 +11,7 @@ records which files were consumed, so a restart picks up where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.sources.action_log import parse_lines
@@ -27,11 +28,34 @@ def log_line_stream(spark: SparkSession, source: str, files_per_batch: int = 4,
             .option("maxFilesPerTrigger", files_per_batch).load(source))
 
 
+def text_log_stream(spark: SparkSession, source: str, files_per_batch: int = 4) -> DataFrame:
+    """A stream of raw text log files landing in ``source``: (value, file_name, _block)."""
+    return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+            .load(source)
+            .select("value", F.col("_metadata.file_name").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("_block")))
+
+
+def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give raw text lines a line_id: the batch id in the high bits, the row's
+    position within its split below, so ids are unique, repeat on replay (the
+    checkpoint fixes which files a batch holds) and follow file order."""
+    row = F.monotonically_increasing_id()
+    return batch.select((F.lit(batch_id).cast("long") * F.lit(1 << 42) + row).alias("line_id"),
+                        "file_name", F.col("value").alias("line"))
+
+
 def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Start ingesting a line stream into ``table`` and ``quarantine`` folders."""
+    """Start ingesting a line stream into ``table`` and ``quarantine`` folders.
+
+    ``lines`` is either staged log rows (line_id, file_name, line) or a raw
+    text stream from ``text_log_stream``, whose lines are numbered per batch.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if "value" in batch.columns:
+            batch = _numbered(batch, batch_id)
         parsed = parse_lines(batch, keep=("line_id", "file_name", "line")).persist()
         write_batch(parsed.where("reason IS NULL").drop("reason", "line"), table, batch_id)
         write_batch(parsed.where("reason IS NOT NULL")

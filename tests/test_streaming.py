@@ -100,3 +100,29 @@ def test_late_visits_across_days(spark):
         whole = whole.unionByName(f)
     batch = sops.transition_counts(sops.page_transitions(sops.page_visits(whole)))
     assert got == {(r.src, r.dst): r.n for r in batch.collect()}
+
+
+def test_raw_text_files_are_ingested_once(spark):
+    root = tempfile.mkdtemp(prefix="clicktrail-text-")
+    source = os.path.join(root, "landing")
+    os.makedirs(source)
+    tab = "\t"
+    good = tab.join(["2024-01-01", "1", "s", "3", "2024-01-01 09:00:00"])
+
+    def land(name, lines):
+        with open(os.path.join(source, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+
+    def run():
+        ingest.start_ingest(ingest.text_log_stream(spark, source, 1), f"{root}/table",
+                            f"{root}/quarantine", f"{root}/ckpt").awaitTermination()
+    # Log lines made up for this test, one bad line per file.
+    land("day1.log", [good, "", good])
+    run()
+    land("day2.log", [good, "x\ty"])
+    run()
+    run()
+    loaded = ingest.ingested_rows(spark, f"{root}/table")
+    assert loaded.count() == 3
+    assert loaded.select("line_id").distinct().count() == 3
+    assert ingest.quarantined_rows(spark, f"{root}/quarantine").count() == 2
