@@ -26,3 +26,19 @@ def test_action_scan_reads_only_needed_columns(spark):
 def test_conversion_pairs_in_the_jvm(spark):
     plan = _plan(sessions.page_conversion_from_table(spark, data_dir("sf0.01")))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_products_aggregates_before_joining(spark):
+    plan = _plan(products.hot_products(spark, data_dir("sf0.01")))
+    join_at = plan.find("Join")
+    pre_agg = plan.find("HashAggregate(keys=[city_id", join_at)
+    assert join_at >= 0 and pre_agg > join_at  # printed below the joins
+
+
+def test_large_sessions_are_range_segmented(spark):
+    from clicktrail.operators import sessions as sops
+    from clicktrail.plans import inputs
+    visits = sops.page_visits(inputs.actions(spark, data_dir("sf0.01")))
+    plan = _plan(sops.page_transitions(visits, max_group_rows=1000))
+    assert "rangepartitioning(session_id" in plan
+    assert "SPARK_PARTITION_ID" in plan
