@@ -4,6 +4,8 @@ Features are built with DataFrame operations (ordered neighbours, early
 actions, aggregates); models are Spark ML pipelines trained on executors.
 Sessions are split into training and held-out sets by a hash of the session
 id, so a session never appears on both sides and the split is reproducible.
+Every row of the table is scored; the held-out flag marks the rows the model
+did not see, on which quality is measured.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.ordered import neighbours, ordered_row_number
 
-# One session in this many is held out for evaluation.
+# One session in this many is kept out of training, to measure quality on;
+# every session is still scored.
 HOLDOUT_BUCKETS = 5
 
 
@@ -62,20 +65,22 @@ def fit_next_page(examples: DataFrame) -> PipelineModel:
 
 
 def next_page_model(actions: DataFrame) -> DataFrame:
-    """Train on most sessions and score the held-out ones.
+    """Train on the training sessions and score every visit.
 
-    Returns held-out visits with the actual and the predicted next page and
-    the predicted page's probability.
+    Returns every visit that has a next visit with the actual and the
+    predicted next page, the predicted page's probability and ``held_out``,
+    true for sessions the model never saw (use those to measure accuracy).
     """
-    examples = next_page_examples(actions)
-    model = fit_next_page(examples.where(~_held_out()))
+    examples = next_page_examples(actions).withColumn("held_out", _held_out())
+    model = fit_next_page(examples.where(~F.col("held_out")))
     labels = model.stages[3].labels
-    scored = model.transform(examples.where(_held_out()))
+    scored = model.transform(examples)
     predicted = F.element_at(F.array(*[F.lit(x) for x in labels]),
                              F.col("prediction").cast("int") + 1)
     return scored.select("session_id", "seq", "page_id", "prev_page", "action_type",
                          "next_page", predicted.alias("predicted_page"),
-                         F.array_max(vector_to_array("probability")).alias("probability"))
+                         F.array_max(vector_to_array("probability")).alias("probability"),
+                         "held_out")
 
 
 def pay_examples(actions: DataFrame, early: int = 5) -> DataFrame:
@@ -109,23 +114,25 @@ PAY_FEATURES = ["early_actions", "early_searches", "early_clicks", "early_orders
 
 
 def pay_propensity_model(actions: DataFrame, early: int = 5) -> DataFrame:
-    """Train a logistic model of ending with a payment; score held-out sessions.
+    """Train a logistic model of ending with a payment; score every session.
 
-    Returns held-out sessions with their features, the label and the
-    predicted probability of a final payment.
+    Returns every session with its features, the label, the predicted
+    probability of a final payment and ``held_out`` (sessions kept out of
+    training, for measuring quality).
     """
-    examples = pay_examples(actions, early)
+    examples = pay_examples(actions, early).withColumn("held_out", _held_out())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PAY_FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01)])
-    model = pipeline.fit(examples.where(~_held_out()))
-    scored = model.transform(examples.where(_held_out()))
+    model = pipeline.fit(examples.where(~F.col("held_out")))
+    scored = model.transform(examples)
     return scored.select("session_id", *PAY_FEATURES, "label",
-                         vector_to_array("probability")[1].alias("pay_probability"))
+                         vector_to_array("probability")[1].alias("pay_probability"),
+                         "held_out")
 
 
 def area_under_roc(scored: DataFrame) -> float:
-    """Area under the ROC curve of held-out payment predictions."""
+    """Area under the ROC curve of the held-out payment predictions."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="pay_probability",
                                               labelCol="label")
-    return evaluator.evaluate(scored)
+    return evaluator.evaluate(scored.where(F.col("held_out")))

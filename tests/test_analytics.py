@@ -74,7 +74,9 @@ def test_sketches_within_five_percent(spark):
 
 def test_next_page_model_beats_the_most_common_page(spark):
     folder = data_dir("sf0.01")
-    scored = sessions.next_page_model(spark, folder).cache()
+    scored_all = sessions.next_page_model(spark, folder).cache()
+    assert scored_all.where("NOT held_out").count() > 0
+    scored = scored_all.where("held_out")
     accuracy = scored.agg(F.avg((F.col("next_page") == F.col("predicted_page"))
                                 .cast("double"))).first()[0]
     common = scored.groupBy("next_page").count().orderBy(F.desc("count")).first()["count"]
