@@ -9,12 +9,15 @@ from clicktrail.plans import inputs
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart table's label and value columns as text, with the id order."""
     return label_value_rows(inputs.chart_table(spark, folder))
 
 
 def box_office_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart table as aligned label and value arrays."""
     return chart_series(label_values(spark, folder))
 
 
 def box_office_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart series with its compact JSON payload."""
     return chart_payload(box_office_series(spark, folder))

@@ -25,16 +25,20 @@ def log_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def areas(spark: SparkSession, folder: str) -> DataFrame:
+    """City to sales area (city_areas)."""
     return read_table(spark, folder, "city_areas")
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product listing (products)."""
     return read_table(spark, folder, "products")
 
 
 def funnels(spark: SparkSession, folder: str) -> DataFrame:
+    """Page paths to measure (funnels)."""
     return read_table(spark, folder, "funnels")
 
 
 def chart_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional box office rows for the bar chart (movie_area)."""
     return read_table(spark, folder, "movie_area")

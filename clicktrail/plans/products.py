@@ -28,26 +28,31 @@ def seller_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clicks_with_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Every action paired with the area rows of its city."""
     return ops.clicks_with_area(inputs.actions(spark, folder), inputs.areas(spark, folder))
 
 
 def clicks_with_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Area-tagged actions paired with the listings of the clicked product."""
     return ops.clicks_with_product(inputs.actions(spark, folder),
                                    inputs.areas(spark, folder),
                                    inputs.products(spark, folder))
 
 
 def area_product_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair counts per area, product name and raw seller flag."""
     return ops.area_product_clicks(inputs.actions(spark, folder),
                                    inputs.areas(spark, folder),
                                    inputs.products(spark, folder))
 
 
 def product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area/product group numbered by clicks within its area."""
     return ops.product_rank(area_product_clicks(spark, folder))
 
 
 def top_products_per_area(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k best area/product groups of every area (k = 10 here)."""
     return ops.top_products(area_product_clicks(spark, folder), k)
 
 
@@ -65,6 +70,7 @@ def hot_products_from_log(spark: SparkSession, folder: str, k: int = 3) -> DataF
 
 
 def hot_products_per_date(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The hot products report for each log date on its own."""
     return ops.hot_products_per_date(inputs.actions(spark, folder),
                                      inputs.areas(spark, folder),
                                      inputs.products(spark, folder), k)
@@ -80,27 +86,32 @@ def hot_products_chart(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 
 
 def area_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clicks per area with its tier."""
     return ops.area_clicks(inputs.actions(spark, folder), inputs.areas(spark, folder),
                            inputs.products(spark, folder))
 
 
 def seller_type_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per area and seller type, with the share of the area."""
     return ops.seller_type_clicks(inputs.actions(spark, folder),
                                   inputs.areas(spark, folder),
                                   inputs.products(spark, folder))
 
 
 def tier_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and distinct areas per area tier."""
     return ops.tier_clicks(inputs.actions(spark, folder), inputs.areas(spark, folder),
                            inputs.products(spark, folder))
 
 
 def product_name_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per product name and raw flag over all cities."""
     return ops.product_name_clicks(inputs.actions(spark, folder),
                                    inputs.products(spark, folder))
 
 
 def product_action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, orders and payments per product id."""
     return ops.product_action_counts(inputs.actions(spark, folder))
 
 
@@ -124,6 +135,7 @@ def synthetic_hot_products(spark: SparkSession, folder: str, actions_per_session
 
 
 def approx_users_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users clicking listed products per area."""
     from clicktrail.operators.sketches import approx_users_per_area as estimate
     return estimate(inputs.actions(spark, folder), inputs.areas(spark, folder),
                     inputs.products(spark, folder))

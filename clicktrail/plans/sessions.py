@@ -12,69 +12,85 @@ from clicktrail.plans import inputs
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid visits of the folder's action table."""
     return ops.page_visits(inputs.actions(spark, folder))
 
 
 def page_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid actions as page visits (session, page, time, input position)."""
     return _visits(spark, folder)
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjacent page pairs of every session in visit order."""
     return ops.page_transitions(_visits(spark, folder))
 
 
 def transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each ordered page pair."""
     return ops.transition_counts(page_transitions(spark, folder))
 
 
 def transition_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page pair's rounded percent of the departures from its source page."""
     return ops.transition_rates(transition_counts(spark, folder))
 
 
 def session_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's pages as one ordered list, with size and time span."""
     return ops.session_paths(_visits(spark, folder))
 
 
 def entry_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions starting on each page."""
     return ops.entry_page_counts(_visits(spark, folder))
 
 
 def exit_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions ending on each page."""
     return ops.exit_page_counts(_visits(spark, folder))
 
 
 def page_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, distinct sessions and departures per page."""
     return ops.page_visit_counts(_visits(spark, folder))
 
 
 def session_action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, span and action-type counts of every session."""
     return ops.session_action_counts(inputs.actions(spark, folder))
 
 
 def user_session_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions, sessions and time span per user."""
     return ops.user_session_counts(inputs.actions(spark, folder))
 
 
 def funnel_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every funnel's ordered steps of adjacent page pairs."""
     return fops.funnel_steps(inputs.funnels(spark, folder))
 
 
 def funnel_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitions that equal a step of some funnel."""
     return fops.funnel_transitions(page_transitions(spark, folder),
                                    funnel_steps(spark, folder))
 
 
 def first_page_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitions leaving each funnel's first page."""
     return fops.first_page_departures(transition_counts(spark, folder),
                                       funnel_steps(spark, folder))
 
 
 def funnel_step_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every funnel step's page pair, 0 when absent."""
     return fops.funnel_step_counts(transition_counts(spark, folder),
                                    funnel_steps(spark, folder))
 
 
 def funnel_step_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Every funnel step's count and denominator."""
     return fops.funnel_step_base(transition_counts(spark, folder),
                                  funnel_steps(spark, folder)).drop("src", "dst")
 
@@ -97,6 +113,7 @@ def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_edge_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per funnel and edge, the rate of its last step, from the text log."""
     return fops.funnel_edge_rates(page_conversion(spark, folder))
 
 
@@ -117,11 +134,13 @@ def page_conversion_per_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_sessions_per_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sessions per page (HLL sketches)."""
     from clicktrail.operators.sketches import approx_sessions_per_page as estimate
     return estimate(_visits(spark, folder))
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of visits per session."""
     from clicktrail.operators.sketches import session_length_quantiles
     return session_length_quantiles(_visits(spark, folder))
 
