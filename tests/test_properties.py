@@ -70,3 +70,19 @@ def test_percent_is_half_up_at_four_places(spark, pairs):
         else:
             exact = (Decimal(n) / Decimal(base)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
             assert value == float(exact * 100)
+
+
+def test_synthetic_table_ignores_partitioning(spark):
+    from clicktrail.sources.synthetic import synthetic_actions
+    one = synthetic_actions(spark, sessions=7, actions=30, num_partitions=1)
+    many = synthetic_actions(spark, sessions=7, actions=30, num_partitions=7)
+    assert one.count() == 210
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    rows = one.collect()
+    for r in rows:
+        kind = r.click_category_id
+        assert (r.search_keyword is not None) == (kind == "search")
+        assert (r.click_product_id is not None) == (kind == "click")
+        assert (r.order_product_ids is not None) == (kind == "order")
+        assert (r.pay_product_ids is not None) == (kind == "pay")
+    assert len({r.session_id for r in rows}) == 7
