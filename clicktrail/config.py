@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -45,3 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder, computing its rows once.
+
+    A plain eager checkpoint computes the rows twice (once to count, once to
+    write); caching them in between makes the write read the cache. The
+    stored copy survives lost executors and cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    stored = df.checkpoint(eager=True)
+    df.unpersist()
+    return stored

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.config import checkpoint_root
+from clicktrail.config import checkpoint_root, checkpointed
 
 
 def _nodes(counts: DataFrame) -> DataFrame:
@@ -22,14 +22,6 @@ def _nodes(counts: DataFrame) -> DataFrame:
             .unionByName(counts.select(F.col("dst").alias("page_id"))).distinct())
 
 
-def _store(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder, computing the rows only once."""
-    df = df.persist()
-    stored = df.checkpoint(eager=True)
-    df.unpersist()
-    return stored
-
-
 def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
               doublings: int = 5) -> DataFrame:
     """Stationary visit share of a damped random walk over weighted page pairs.
@@ -51,15 +43,15 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
     spark = counts.sparkSession
     checkpoint_root(spark)
     # The edge table feeds several derived tables; store it once.
-    counts = _store(counts.select("src", "dst", "n"))
-    nodes = _store(_nodes(counts))
+    counts = checkpointed(counts.select("src", "dst", "n"))
+    nodes = checkpointed(_nodes(counts))
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out = counts.groupBy("src").agg(F.sum("n").alias("_out"))
-    matrix = _store(counts.join(out, "src")
+    matrix = checkpointed(counts.join(out, "src")
                     .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("_out")).alias("w")))
-    offset = _store(nodes.withColumn("x", F.lit(1.0 / n)))
+    offset = checkpointed(nodes.withColumn("x", F.lit(1.0 / n)))
 
     def apply(m: DataFrame, x: DataFrame, b: DataFrame) -> DataFrame:
         flow = (x.join(m, x["page_id"] == m["src"])
@@ -68,17 +60,17 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
                 .select("page_id", (F.col("x") + F.coalesce("_in", F.lit(0.0))).alias("x")))
 
     for _ in range(doublings):
-        offset = _store(apply(matrix, offset, offset))
+        offset = checkpointed(apply(matrix, offset, offset))
         left = matrix.select("src", F.col("dst").alias("_mid"), F.col("w").alias("_w1"))
         right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("w").alias("_w2"))
-        matrix = _store(left.join(right, "_mid").groupBy("src", "dst")
+        matrix = checkpointed(left.join(right, "_mid").groupBy("src", "dst")
                         .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")))
 
     bound = 1.0 / (1.0 - damping) + 1.0
     steps = math.ceil(math.log(tolerance / (n * bound)) / math.log(damping))
     x = offset
     for _ in range(max(1, math.ceil(steps / 2 ** doublings))):
-        x = _store(apply(matrix, x, offset))
+        x = checkpointed(apply(matrix, x, offset))
     total = x.agg(F.sum("x")).first()[0]
     return x.select("page_id", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -91,7 +83,7 @@ def hops_from(counts: DataFrame, start: str = "1", max_hops: int = 10_000) -> Da
     """
     spark = counts.sparkSession
     checkpoint_root(spark)
-    edges = _store(counts.select("src", "dst").distinct())
+    edges = checkpointed(counts.select("src", "dst").distinct())
     reached = (edges.select(F.col("src").alias("page_id"))
                .unionByName(edges.select(F.col("dst").alias("page_id")))
                .where(F.col("page_id") == start).distinct()
@@ -104,9 +96,9 @@ def hops_from(counts: DataFrame, start: str = "1", max_hops: int = 10_000) -> Da
                .select(F.col("dst").alias("page_id")).distinct()
                .join(reached, "page_id", "left_anti")
                .select("page_id", F.lit(hops).alias("hops")))
-        nxt = _store(nxt)
+        nxt = checkpointed(nxt)
         if nxt.isEmpty():
             break
-        reached = _store(reached.unionByName(nxt))
+        reached = checkpointed(reached.unionByName(nxt))
         frontier = nxt
     return reached

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.config import checkpoint_root
+from clicktrail.config import checkpointed
 
 SEGMENT = "_segment"
 
@@ -39,11 +39,9 @@ def _hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int,
     ``max_hot_groups`` rows, checkpointed to the shared checkpoint folder so
     that later broadcasts read a small stored table instead of re-counting.
     """
-    checkpoint_root(df.sparkSession)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = (sizes.where(F.col("_rows") > max_group_rows)
-           .orderBy(F.col("_rows").desc()).limit(max_hot_groups)
-           .checkpoint(eager=True))
+    hot = checkpointed(sizes.where(F.col("_rows") > max_group_rows)
+                       .orderBy(F.col("_rows").desc()).limit(max_hot_groups))
     stats = hot.agg(F.count(F.lit(1)).alias("groups"),
                     F.sum("_rows").alias("rows")).first()
     if not stats or not stats["groups"]:

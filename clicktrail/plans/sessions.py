@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.config import checkpoint_root
+from clicktrail.config import checkpointed
 from clicktrail.operators import funnels as fops
 from clicktrail.operators import sessions as ops
 from clicktrail.operators.series import chart_series
@@ -106,8 +106,7 @@ def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
     The parsed visits are checkpointed once, since pairing reads them several
     times and parsing text is the expensive part.
     """
-    checkpoint_root(spark)
-    visits = ops.page_visits(inputs.log_actions(spark, folder)).checkpoint()
+    visits = checkpointed(ops.page_visits(inputs.log_actions(spark, folder)))
     counts = ops.transition_counts(ops.page_transitions(visits))
     return fops.page_conversion(counts, funnel_steps(spark, folder))
 
@@ -180,8 +179,7 @@ def conversion_from_text_log(spark: SparkSession, log_path: str,
     lines = read_log_text(spark, log_path)
     accepted = scan_action_log(lines.drop("line_id"), keep=("line_pos",))
     visits = ops.page_visits(accepted.withColumnRenamed("line_pos", "seq"))
-    checkpoint_root(spark)
-    counts = ops.transition_counts(ops.page_transitions(visits.checkpoint()))
+    counts = ops.transition_counts(ops.page_transitions(checkpointed(visits)))
     return fops.page_conversion(counts, fops.funnel_steps(funnels))
 
 
