@@ -50,6 +50,20 @@ def _hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int,
     return hot.select(*keys), n_parts
 
 
+def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+              max_group_rows: int, max_hot_groups: int,
+              max_segments: int) -> tuple[DataFrame, bool]:
+    found = _hot_groups(df, keys, max_group_rows, max_hot_groups, max_segments)
+    if found is None:
+        return df.withColumn(SEGMENT, F.lit(-1)), False
+    hot_keys, n_parts = found
+    hot_rows = (_null_safe_join(df, hot_keys, keys, "left_semi")
+                .repartitionByRange(n_parts, *_cols(keys), *_cols(order))
+                .withColumn(SEGMENT, F.spark_partition_id()))
+    cold_rows = _null_safe_join(df, hot_keys, keys, "left_anti")
+    return cold_rows.withColumn(SEGMENT, F.lit(-1)).unionByName(hot_rows), True
+
+
 def segment_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
                    max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
@@ -62,15 +76,7 @@ def segment_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     a higher segment always holds later rows in ``order``. Rows that tie on
     (keys, order) always share a segment.
     """
-    found = _hot_groups(df, keys, max_group_rows, max_hot_groups, max_segments)
-    if found is None:
-        return df.withColumn(SEGMENT, F.lit(-1))
-    hot_keys, n_parts = found
-    hot_rows = (_null_safe_join(df, hot_keys, keys, "left_semi")
-                .repartitionByRange(n_parts, *_cols(keys), *_cols(order))
-                .withColumn(SEGMENT, F.spark_partition_id()))
-    cold_rows = _null_safe_join(df, hot_keys, keys, "left_anti")
-    return cold_rows.withColumn(SEGMENT, F.lit(-1)).unionByName(hot_rows)
+    return _segments(df, keys, order, max_group_rows, max_hot_groups, max_segments)[0]
 
 
 def _cols(items: Sequence[Column | str]) -> list[Column]:
@@ -106,13 +112,16 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     no task holds more than about ``max_group_rows`` rows of one group.
     ``value`` must be non-NULL, so a NULL result means the group ends there.
     """
-    seg = segment_groups(df, keys, order, max_group_rows)
+    seg, any_hot = _segments(df, keys, order, max_group_rows, DEFAULT_MAX_HOT_GROUPS,
+                             DEFAULT_MAX_SEGMENTS)
     w = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
     out = seg
     if prev_name:
         out = out.withColumn(prev_name, F.lag(value).over(w))
     if next_name:
         out = out.withColumn(next_name, F.lead(value).over(w))
+    if not any_hot:
+        return out.drop(SEGMENT)
     ordering = F.struct(*_cols(order))
     edges = (seg.where(F.col(SEGMENT) >= 0)
              .groupBy(*keys, SEGMENT)
