@@ -86,3 +86,51 @@ def test_next_page_model_beats_the_most_common_page(spark):
 def test_pay_model_ranks_better_than_chance(spark):
     scored = sessions.pay_propensity_model(spark, data_dir("sf0.01"))
     assert area_under_roc(scored) > 0.55
+
+
+def test_users_per_area_within_five_percent(spark):
+    folder = data_dir("sf0.01")
+    actions, areas, products = (inputs.actions(spark, folder), inputs.areas(spark, folder),
+                                inputs.products(spark, folder))
+    exact = {r.area_name: r.n for r in (
+        actions.where("user_id IS NOT NULL")
+        .join(areas, "city_id")
+        .join(products, actions["click_product_id"] == products["product_id"])
+        .groupBy("area_name").agg(F.count_distinct("user_id").alias("n")).collect())}
+    approx = {r.area_name: r.users
+              for r in sketches.approx_users_per_area(actions, areas, products).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[a] - exact[a]) <= 0.05 * exact[a] for a in exact)
+
+
+def test_report_over_generated_actions_matches_a_python_count(spark):
+    from collections import Counter
+
+    from clicktrail.operators import products as pops
+    from clicktrail.sources.synthetic import synthetic_actions
+    generated = synthetic_actions(spark, sessions=30, actions=50, products=12, cities=6)
+    areas = spark.createDataFrame([(1, "华北地区"), (2, "华北地区"), (3, "华东地区"), (4, None),
+                                   (4, "西北地区")], "city_id bigint, area_name string")
+    products = spark.createDataFrame(
+        [(i, f"item{i % 5}", str(i % 3)) for i in range(1, 13)] + [(3, "item3", "1")],
+        "product_id bigint, product_name string, extend_info string")
+    area_rows = [tuple(r) for r in areas.collect()]
+    product_rows = [tuple(r) for r in products.collect()]
+    counts = Counter()
+    for a in generated.collect():
+        for city, area in area_rows:
+            if city != a.city_id:
+                continue
+            for pid, name, flag in product_rows:
+                if pid == a.click_product_id:
+                    counts[(area, name, flag)] += 1
+    expected = {}
+    for (area, name, flag), n in counts.items():
+        expected.setdefault(area, []).append((-n, name, flag))
+    want = set()
+    for area, items in expected.items():
+        for rank, (neg, name, flag) in enumerate(sorted(items)[:3], start=1):
+            want.add((area, name, -neg, rank))
+    got = {(r.area_name, r.product_name, r.click_num, r.product_rank)
+           for r in pops.hot_products(generated, areas, products).collect()}
+    assert got == want

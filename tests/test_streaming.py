@@ -126,3 +126,28 @@ def test_raw_text_files_are_ingested_once(spark):
     assert loaded.count() == 3
     assert loaded.select("line_id").distinct().count() == 3
     assert ingest.quarantined_rows(spark, f"{root}/quarantine").count() == 2
+
+
+def test_lateness_limit_drops_rows_behind_the_watermark(spark):
+    root = tempfile.mkdtemp(prefix="clicktrail-late-")
+    source = os.path.join(root, "source")
+    schema = running.ACTION_SCHEMA
+    areas = spark.createDataFrame([(1, "A")], "city_id bigint, area_name string")
+    products = spark.createDataFrame([(5, "p", "1")],
+                                     "product_id bigint, product_name string, extend_info string")
+
+    def click(seq, hour, minute=0):
+        t = dt.datetime(2024, 1, 1, hour, minute)
+        return (seq, t.date(), 1, "s", "1", t, None, "click", 5, None, None, None, None, 1)
+    batches = [[click(0, 10), click(1, 10, 30)], [click(2, 13)], [click(3, 14)],
+               [click(4, 10, 15)]]
+    for i, b in enumerate(batches):
+        _stage(spark, [spark.createDataFrame(b, schema)], source, i)
+    running.start_hourly_area_clicks_with_lateness(
+        running.action_stream(spark, f"{source}/*", 1), areas, products,
+        f"{root}/out", f"{root}/ckpt", lateness="2 hours").awaitTermination()
+    got = [tuple(r) for r in running.closed_hourly_area_clicks(spark, f"{root}/out").collect()]
+    # Spark filters late rows with the watermark of the batch before, so the
+    # 10:15 click, arriving two batches after 13:00 moved the watermark to
+    # 11:00, is dropped; the 13:00 and 14:00 windows are still open at the end.
+    assert got == [("A", dt.datetime(2024, 1, 1, 10), 2)]
