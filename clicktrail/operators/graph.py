@@ -23,7 +23,7 @@ def _nodes(counts: DataFrame) -> DataFrame:
 
 
 def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              doublings: int = 5) -> DataFrame:
+              doublings: int = 5, max_fill: float = 4.0) -> DataFrame:
     """Stationary visit share of a damped random walk over weighted page pairs.
 
     rank(q) = (1 - d)/N + d (sum_p rank(p) w(p, q) / out(p) + D/N), where D is
@@ -34,8 +34,9 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 
     T is first composed with itself ``doublings`` times (T o T has matrix
     (dP')^2 and offset b + dP'b), so each round advances 2^doublings steps
-    with one join and aggregation. Composition can fill in the edge table;
-    use fewer doublings on large sparse graphs. P' has column sums at most 1,
+    with one join and aggregation. Composition can fill in the edge table,
+    so doubling stops early once the composed table would hold more than
+    ``max_fill`` times the rows of the original one. P' has column sums at most 1,
     so after k steps the error is at most d^k (1/(1-d) + 1) while every entry
     is at least 1/N; the number of rounds for a relative error below
     ``tolerance`` follows from that bound, without convergence checks.
@@ -59,17 +60,23 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
         return (b.join(flow.withColumnRenamed("dst", "page_id"), "page_id", "left")
                 .select("page_id", (F.col("x") + F.coalesce("_in", F.lit(0.0))).alias("x")))
 
+    edges = matrix.count()
+    done = 0
     for _ in range(doublings):
-        offset = checkpointed(apply(matrix, offset, offset))
         left = matrix.select("src", F.col("dst").alias("_mid"), F.col("w").alias("_w1"))
         right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("w").alias("_w2"))
-        matrix = checkpointed(left.join(right, "_mid").groupBy("src", "dst")
-                        .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")))
+        squared = checkpointed(left.join(right, "_mid").groupBy("src", "dst")
+                               .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")))
+        if squared.count() > max_fill * max(edges, n):
+            break
+        offset = checkpointed(apply(matrix, offset, offset))
+        matrix = squared
+        done += 1
 
     bound = 1.0 / (1.0 - damping) + 1.0
     steps = math.ceil(math.log(tolerance / (n * bound)) / math.log(damping))
     x = offset
-    for _ in range(max(1, math.ceil(steps / 2 ** doublings))):
+    for _ in range(max(1, math.ceil(steps / 2 ** done))):
         x = checkpointed(apply(matrix, x, offset))
     total = x.agg(F.sum("x")).first()[0]
     return x.select("page_id", (F.col("x") / F.lit(total)).alias("rank"))
