@@ -23,7 +23,8 @@ def _nodes(counts: DataFrame) -> DataFrame:
 
 
 def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              doublings: int = 5, max_fill: float = 4.0) -> DataFrame:
+              doublings: int = 5, max_fill: float = 4.0,
+              small_table_rows: int = 1_000_000) -> DataFrame:
     """Stationary visit share of a damped random walk over weighted page pairs.
 
     rank(q) = (1 - d)/N + d (sum_p rank(p) w(p, q) / out(p) + D/N), where D is
@@ -36,7 +37,8 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
     (dP')^2 and offset b + dP'b), so each round advances 2^doublings steps
     with one join and aggregation. Composition can fill in the edge table,
     so doubling stops early once the composed table would hold more than
-    ``max_fill`` times the rows of the original one. P' has column sums at most 1,
+    ``max_fill`` times the rows of the original one (tables below
+    ``small_table_rows`` always pass). P' has column sums at most 1,
     so after k steps the error is at most d^k (1/(1-d) + 1) while every entry
     is at least 1/N; the number of rounds for a relative error below
     ``tolerance`` follows from that bound, without convergence checks.
@@ -67,7 +69,7 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
         right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("w").alias("_w2"))
         squared = checkpointed(left.join(right, "_mid").groupBy("src", "dst")
                                .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")))
-        if squared.count() > max_fill * max(edges, n):
+        if squared.count() > max(max_fill * edges, small_table_rows):
             break
         offset = checkpointed(apply(matrix, offset, offset))
         matrix = squared
