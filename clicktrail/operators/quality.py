@@ -57,16 +57,33 @@ def keyword_folder():
     return fold_keyword
 
 
+# White space as Python's str.split() sees it among ASCII characters.
+_ASCII_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f ]+"
+
+
+def fold_ascii_keyword(keyword):
+    """The keyword fold for pure-ASCII text with built-in functions: lower
+    case, white space runs made one space, trimmed; NULL when empty. ASCII
+    text is already in Unicode normal form."""
+    folded = F.trim(F.regexp_replace(F.lower(keyword), _ASCII_SPACE, " "))
+    return F.when(folded != "", folded)
+
+
 def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     """The k most searched folded keywords with searches and distinct sessions.
 
     Rows are first reduced to distinct (raw keyword, session) pairs with a
-    count, so the Python fold sees each pair once, not every row.
+    count. Pure-ASCII keywords are folded with built-in functions; only the
+    others, which may need Unicode normalisation, go to the pandas function.
     """
     pairs = (actions.where(F.col("search_keyword").isNotNull())
              .groupBy("search_keyword", "session_id")
              .agg(F.count(F.lit(1)).alias("_rows")))
-    folded = (pairs.withColumn("keyword", keyword_folder()("search_keyword"))
+    ascii_only = F.col("search_keyword").rlike("^[\\x00-\\x7f]*$")
+    folded = (pairs.where(ascii_only)
+              .withColumn("keyword", fold_ascii_keyword(F.col("search_keyword")))
+              .unionByName(pairs.where(~ascii_only)
+                           .withColumn("keyword", keyword_folder()("search_keyword")))
               .where(F.col("keyword").isNotNull()))
     per_keyword = (folded.groupBy("keyword")
                    .agg(F.sum("_rows").cast("long").alias("searches"),

@@ -86,3 +86,18 @@ def test_synthetic_table_ignores_partitioning(spark):
         assert (r.order_product_ids is not None) == (kind == "order")
         assert (r.pay_product_ids is not None) == (kind == "pay")
     assert len({r.session_id for r in rows}) == 7
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet=st.characters(max_codepoint=127), max_size=12),
+                      min_size=1, max_size=20))
+def test_ascii_keyword_fold_matches_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from clicktrail.operators.quality import fold_ascii_keyword, keyword_folder
+    df = spark.createDataFrame([(t,) for t in texts], "k string")
+    got = df.select(fold_ascii_keyword(F.col("k")).alias("a"),
+                    keyword_folder()("k").alias("b")).collect()
+    for text, row in zip(texts, got):
+        expected = " ".join(text.lower().split()) or None
+        assert row.a == expected and row.b == expected
