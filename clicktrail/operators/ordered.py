@@ -17,8 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clicktrail.config import checkpointed
 
 SEGMENT = "_segment"
 
@@ -33,21 +33,24 @@ DEFAULT_MAX_SEGMENTS = 20_000
 
 def _hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int,
                 max_hot_groups: int, max_segments: int):
-    """Keys of the groups above the row limit, materialised, and a segment count.
+    """Keys of the groups above the row limit, and a segment count.
 
-    Returns None when no group is hot. The hot key table is bounded by
-    ``max_hot_groups`` rows, checkpointed to the shared checkpoint folder so
-    that later broadcasts read a small stored table instead of re-counting.
+    Returns None when no group is hot. One job counts rows per key (a partial
+    aggregate, so even the largest group is reduced map side) and returns at
+    most ``max_hot_groups`` keys, the largest first. That bounded key list
+    is what a broadcast ships to every executor anyway.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = checkpointed(sizes.where(F.col("_rows") > max_group_rows)
-                       .orderBy(F.col("_rows").desc()).limit(max_hot_groups))
-    stats = hot.agg(F.count(F.lit(1)).alias("groups"),
-                    F.sum("_rows").alias("rows")).first()
-    if not stats or not stats["groups"]:
+    rows = (sizes.where(F.col("_rows") > max_group_rows)
+            .orderBy(F.col("_rows").desc()).limit(max_hot_groups).collect())
+    if not rows:
         return None
-    n_parts = max(2, min(max_segments, math.ceil(stats["rows"] / max_group_rows)))
-    return hot.select(*keys), n_parts
+    n_parts = max(2, min(max_segments, math.ceil(sum(r["_rows"] for r in rows)
+                                                 / max_group_rows)))
+    schema = StructType([df.schema[k] for k in keys])
+    hot_keys = df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in rows],
+                                               schema)
+    return hot_keys, n_parts
 
 
 def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
