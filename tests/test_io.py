@@ -122,3 +122,32 @@ def test_command_line_prints_the_report(spark, capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert lines and all(len(line.split("\t")) == 6 for line in lines)
     assert max(int(line.split("\t")[5]) for line in lines) <= 2
+
+
+def test_generated_log_round_trip_gives_the_same_reports(spark):
+    from clicktrail.operators import funnels as fops
+    from clicktrail.operators import products as pops
+    from clicktrail.operators import sessions as sops
+    from clicktrail.sources.synthetic import synthetic_actions
+    generated = synthetic_actions(spark, sessions=20, actions=40, products=8, cities=6)
+    target = os.path.join(_fresh(), "generated-log")
+    action_log.write_action_log(generated.orderBy("seq").coalesce(1), target)
+    lines = action_log.read_log_text(spark, target)
+    back = action_log.scan_action_log(lines.drop("line_id"), keep=("line_pos",),
+                                      on_bad="fail").withColumnRenamed("line_pos", "seq")
+    assert back.count() == generated.count()
+    areas = spark.createDataFrame([(c, f"area{c % 3}") for c in range(1, 7)],
+                                  "city_id bigint, area_name string")
+    products = spark.createDataFrame([(p, f"item{p}", str(p % 2)) for p in range(1, 9)],
+                                     "product_id bigint, product_name string, extend_info string")
+
+    def report(actions):
+        return sorted(tuple(r) for r in pops.hot_products(actions, areas, products).collect())
+
+    def conversion(actions):
+        funnels = spark.createDataFrame([(1, "1,3,6,9"), (2, "2,2")], "funnel_id int, pages string")
+        counts = sops.transition_counts(sops.page_transitions(sops.page_visits(actions)))
+        return sorted(tuple(r) for r in fops.page_conversion(counts,
+                                                             fops.funnel_steps(funnels)).collect())
+    assert report(back) == report(generated)
+    assert conversion(back) == conversion(generated)
