@@ -3,6 +3,7 @@
     python -m clicktrail page-conversion LOG_PATH FUNNELS_PARQUET
     python -m clicktrail hot-products FOLDER [--k 3]
     python -m clicktrail ingest SOURCE TABLE QUARANTINE CHECKPOINT
+    python -m clicktrail generate OUT_FOLDER [--sessions 10] [--actions 200] [--seed 42]
 
 The session comes from spark-submit or the local defaults; set
 spark.checkpoint.dir to a folder all executors can reach.
@@ -27,6 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     ing = sub.add_parser("ingest", help="ingest text log files as they land, until stopped")
     for name in ("source", "table", "quarantine", "checkpoint"):
         ing.add_argument(name)
+    gen = sub.add_parser("generate", help="write a synthetic tab-separated action log")
+    gen.add_argument("out")
+    gen.add_argument("--sessions", type=int, default=10)
+    gen.add_argument("--actions", type=int, default=200)
+    gen.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("clicktrail").getOrCreate()
@@ -38,6 +44,11 @@ def main(argv: list[str] | None = None) -> None:
         from clicktrail.plans.products import hot_products
         for row in hot_products(spark, args.folder, args.k).toLocalIterator():
             print("\t".join("NULL" if v is None else str(v) for v in row))
+    elif args.command == "generate":
+        from clicktrail.sources.action_log import write_action_log
+        from clicktrail.sources.synthetic import synthetic_actions
+        write_action_log(synthetic_actions(spark, args.sessions, args.actions, args.seed),
+                         args.out)
     else:
         from clicktrail.streaming import ingest
         ingest.start_ingest(ingest.text_log_stream(spark, args.source), args.table,

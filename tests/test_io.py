@@ -151,3 +151,12 @@ def test_generated_log_round_trip_gives_the_same_reports(spark):
                                                              fops.funnel_steps(funnels)).collect())
     assert report(back) == report(generated)
     assert conversion(back) == conversion(generated)
+
+
+def test_command_line_generates_a_log(spark):
+    from clicktrail.__main__ import main
+    target = os.path.join(_fresh(), "generated")
+    main(["generate", target, "--sessions", "3", "--actions", "7"])
+    lines = spark.read.text(target)
+    assert lines.count() == 21
+    assert all(len(r.value.split("\t")) == 13 for r in lines.collect())
