@@ -53,9 +53,10 @@ def _hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int,
     return hot_keys, n_parts
 
 
-def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-              max_group_rows: int, max_hot_groups: int,
-              max_segments: int) -> tuple[DataFrame, bool]:
+def segment_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                       max_group_rows: int, max_hot_groups: int,
+                       max_segments: int) -> tuple[DataFrame, bool]:
+    """``segment_groups`` plus whether any group was large enough to be cut."""
     found = _hot_groups(df, keys, max_group_rows, max_hot_groups, max_segments)
     if found is None:
         return df.withColumn(SEGMENT, F.lit(-1)), False
@@ -79,7 +80,7 @@ def segment_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     a higher segment always holds later rows in ``order``. Rows that tie on
     (keys, order) always share a segment.
     """
-    return _segments(df, keys, order, max_group_rows, max_hot_groups, max_segments)[0]
+    return segment_hot_groups(df, keys, order, max_group_rows, max_hot_groups, max_segments)[0]
 
 
 def _cols(items: Sequence[Column | str]) -> list[Column]:
@@ -115,7 +116,7 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     no task holds more than about ``max_group_rows`` rows of one group.
     ``value`` must be non-NULL, so a NULL result means the group ends there.
     """
-    seg, any_hot = _segments(df, keys, order, max_group_rows, DEFAULT_MAX_HOT_GROUPS,
+    seg, any_hot = segment_hot_groups(df, keys, order, max_group_rows, DEFAULT_MAX_HOT_GROUPS,
                              DEFAULT_MAX_SEGMENTS)
     w = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
     out = seg

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rounded_percent
-from clicktrail.operators.ordered import (DEFAULT_MAX_GROUP_ROWS, SEGMENT,
-                                          neighbours, segment_groups)
+from clicktrail.operators.ordered import (DEFAULT_MAX_GROUP_ROWS, DEFAULT_MAX_HOT_GROUPS,
+                                          DEFAULT_MAX_SEGMENTS, SEGMENT, segment_hot_groups,
+                                          neighbours)
 
 ORDER = ("action_time", "seq")
 
@@ -77,13 +78,24 @@ def session_paths(visits: DataFrame,
                   max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Each session's pages as one ordered list, with size and time span.
 
-    Lists are built per ordered segment first and then concatenated in
-    segment order, so sorting never needs a whole large session in one task.
-    The result row of a very large session is itself large.
+    Large sessions get their lists built per ordered segment first and then
+    concatenated in segment order, so sorting never needs a whole large
+    session in one task. The result row of a very large session is itself
+    large.
     """
-    seg = segment_groups(visits, ["session_id"], list(ORDER), max_group_rows)
+    seg, any_hot = segment_hot_groups(visits, ["session_id"], list(ORDER), max_group_rows,
+                             DEFAULT_MAX_HOT_GROUPS, DEFAULT_MAX_SEGMENTS)
+    entry = F.struct(*ORDER, "page_id")
+    if not any_hot:
+        return (visits.groupBy("session_id")
+                .agg(F.array_sort(F.collect_list(entry)).alias("_v"),
+                     F.count(F.lit(1)).alias("visits"),
+                     F.min("action_time").alias("first_time"),
+                     F.max("action_time").alias("last_time"))
+                .select("session_id", F.transform("_v", lambda x: x["page_id"]).alias("pages"),
+                        "visits", "first_time", "last_time"))
     parts = (seg.groupBy("session_id", SEGMENT)
-             .agg(F.array_sort(F.collect_list(F.struct(*ORDER, "page_id"))).alias("_v"),
+             .agg(F.array_sort(F.collect_list(entry)).alias("_v"),
                   F.count(F.lit(1)).alias("_n"),
                   F.min("action_time").alias("_first"),
                   F.max("action_time").alias("_last")))
