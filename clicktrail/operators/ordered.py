@@ -116,8 +116,8 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     no task holds more than about ``max_group_rows`` rows of one group.
     ``value`` must be non-NULL, so a NULL result means the group ends there.
     """
-    seg, any_hot = segment_hot_groups(df, keys, order, max_group_rows, DEFAULT_MAX_HOT_GROUPS,
-                             DEFAULT_MAX_SEGMENTS)
+    seg, any_hot = segment_hot_groups(df, keys, order, max_group_rows,
+                                      DEFAULT_MAX_HOT_GROUPS, DEFAULT_MAX_SEGMENTS)
     w = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
     out = seg
     if prev_name:
