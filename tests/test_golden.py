@@ -183,3 +183,19 @@ def test_sql_text_report_equals_dataframe_report(spark):
     by_sql = [tuple(r) for r in views.hot_products_by_sql(spark, folder).collect()]
     by_frames = [tuple(r) for r in products.hot_products(spark, folder).collect()]
     assert by_sql == by_frames
+
+
+def test_scan_can_fail_or_keep_bad_lines(spark):
+    import pytest
+    tab = "\t"
+    good = tab.join(["2024-01-01", "7", "abc", "3", "2024-01-01 09:00:00"])
+    # A broken line made up for this test.
+    lines = spark.createDataFrame([(0, "f", good), (1, "f", "broken")],
+                                  "line_id bigint, file_name string, line string")
+    with pytest.raises(Exception, match="rejected log line"):
+        scan_action_log(lines, on_bad="fail").collect()
+    assert scan_action_log(lines.where("line_id = 0"), on_bad="fail").count() == 1
+    kept = {r.line_id: r.reason for r in scan_action_log(lines, on_bad="keep").collect()}
+    assert kept == {0: None, 1: "too_few_fields"}
+    with pytest.raises(ValueError):
+        scan_action_log(lines, on_bad="ignore")
