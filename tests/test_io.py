@@ -160,3 +160,23 @@ def test_command_line_generates_a_log(spark):
     lines = spark.read.text(target)
     assert lines.count() == 21
     assert all(len(r.value.split("\t")) == 13 for r in lines.collect())
+
+
+def test_publishing_twice_appends_the_report_twice(spark):
+    folder = data_dir("sf0.001")
+    url = _derby_url()
+    jdbc.write_jdbc(inputs.areas(spark, folder), url, "areas", mode="overwrite", properties=DERBY)
+    jdbc.write_jdbc(inputs.products(spark, folder), url, "products", mode="overwrite",
+                    properties=DERBY)
+    warehouse.catalog_scan(spark, folder, database="publish_db", table="user_actions")
+    args = dict(database="publish_db", action_table="user_actions", url=url,
+                area_table="areas", product_table="products", result_table="t_result",
+                properties=DERBY)
+    report = database.publish_hot_products(spark, **args)
+    database.publish_hot_products(spark, **args)
+    stored = jdbc.read_jdbc(spark, url, "t_result", DERBY)
+    assert stored.columns == ["areaLevelName", "areaName", "productName", "clickNum", "extendInfo"]
+    assert stored.count() == 2 * report.count()
+    once = [tuple(r) for r in report.drop("product_rank").collect()]
+    twice = [tuple(r) for r in stored.collect()]
+    assert sorted(twice, key=repr) == sorted(once + once, key=repr)
