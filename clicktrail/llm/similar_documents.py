@@ -8,9 +8,13 @@ hashes two cells of a part, so similar sets always share a signature. n
 depends on the size band of the larger set; a smaller set also signs for the
 next bands that its similar partners can lie in.
 
-Sets that share signatures form families. Within a family similarities are
-counted exactly, block by block, and only links that join two groups leave a
-block, at most one for each member, never all pairs.
+Sets with a signature in common are first compared by parities: each set has 128
+bits that say whether the elements in each of 128 ranges of hashes are odd in
+number. Sets with k differences differ in at most k bits, so this rules out
+unrelated sets that merely share common phrases, and never a similar one. What
+stays connected is a family. Within a family similarities are counted exactly,
+block by block. From buckets and blocks alike only links that join two groups
+are passed on, at most one for each member, never all pairs.
 """
 
 from __future__ import annotations
@@ -49,14 +53,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     have no shingles and stand alone; equal texts always link.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(docs.mapInArrow(partial(_set_rows, words=words),
-                                  "doc_id long, n_shingles long, set_id long"), "sets")
+    sets = stored(docs.mapInArrow(
+        partial(_set_rows, words=words),
+        "doc_id long, n_shingles long, set_id long, low_bits long, high_bits long"), "sets")
     signatures = docs.select("text").mapInArrow(
         partial(_signature_rows, words=words, percent=percent), "signature long, set_id long")
     first = F.first("set_id").over(Window.partitionBy("signature").orderBy("set_id"))
-    families = connected_components(
-        signatures.withColumn("first_id", first).where("first_id <> set_id")
-        .select("first_id", "set_id"))
+    buckets = (signatures.withColumn("first_id", first).where("first_id <> set_id")
+               .groupBy("signature").agg(F.array_sort(F.collect_set("set_id")).alias("others"),
+                                         F.min("first_id").alias("first_id"))
+               .select(F.array_insert("others", 1, F.col("first_id")).alias("members")).distinct())
+    families = connected_components(_near(buckets, sets, percent))
     links = _links_within(docs, sets, families, words, percent)
     groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
     grouped = sets.join(groups, "set_id", "left").select(
@@ -82,10 +89,18 @@ def _shingle_sets(data: np.ndarray, bounds: np.ndarray,
 
 def _set_rows(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for piece, data, bounds in chunks(batches):
-        _, _, sizes, ids = _shingle_sets(data, bounds, words)
+        rows, values, sizes, ids = _shingle_sets(data, bounds, words)
+        bit = np.uint64(1) << (values & np.uint64(63))
+        half = (values >> np.uint64(6)) & np.uint64(1) == 1
+        filled, parities = sizes > 0, np.zeros((2, len(sizes)), np.uint64)
+        firsts = (np.cumsum(sizes) - sizes)[filled]
+        for parity, own in zip(parities, (~half, half)):
+            if len(firsts):
+                parity[filled] = np.bitwise_xor.reduceat(np.where(own, bit, np.uint64(0)), firsts)
         yield pa.RecordBatch.from_arrays(
-            [piece.column(0), pa.array(sizes, pa.int64()), pa.array(ids)],
-            ["doc_id", "n_shingles", "set_id"])
+            [piece.column(0), pa.array(sizes, pa.int64()), pa.array(ids),
+             *map(pa.array, parities.view(np.int64))],
+            ["doc_id", "n_shingles", "set_id", "low_bits", "high_bits"])
 
 
 def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,6 +182,61 @@ def _signature_rows(batches: Iterable[pa.RecordBatch], words: int,
                                          ["signature", "set_id"])
 
 
+def _near(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket whose sizes and parities allow similarity."""
+    marks = sets.select("set_id", F.col("n_shingles").alias("n"), "low_bits", "high_bits").distinct()
+    members = buckets.select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("set_id"))
+    return (members.join(marks, "set_id").repartition("bucket").sortWithinPartitions("bucket", "n")
+            .select("bucket", "set_id", "n", "low_bits", "high_bits")
+            .mapInArrow(partial(_near_rows, percent=percent), "a long, b long").distinct())
+
+
+def _near_rows(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by bucket; the last bucket of a batch may go on in the next."""
+    rest = np.zeros((0, 5), np.int64)
+    for batch in batches:
+        rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns], 1)])
+        cuts = np.flatnonzero(rows[1:, 0] != rows[:-1, 0]) + 1
+        last = int(cuts[-1]) if len(cuts) else 0
+        rest = rows[last:]
+        yield _near_links(rows[:last], cuts[:-1], percent)
+    yield _near_links(rest, np.zeros(0, np.int64), percent)
+
+
+def _near_links(rows: np.ndarray, cuts: np.ndarray, percent: int) -> pa.RecordBatch:
+    links = [np.zeros((0, 2), np.int64)]
+    ends = [*cuts.tolist(), len(rows)]
+    for begin, end in zip([0, *ends], ends):
+        _, ids, n = rows[begin:end, :3].T
+        lows, highs = np.ascontiguousarray(rows[begin:end, 3:].T).view(np.uint64)
+        label = np.arange(len(ids))
+        for low in range(0, len(ids), 512):
+            part = slice(low, low + 512)
+            apart = (np.bitwise_count(lows[part, None] ^ lows).astype(np.int64)
+                     + np.bitwise_count(highs[part, None] ^ highs))
+            near = (100 + percent) * apart <= (100 - percent) * (n[part, None] + n)
+            near &= percent * np.maximum(n[part, None], n) <= 100 * np.minimum(n[part, None], n)
+            label = _merged(label, near, low)
+        joined = label != np.arange(len(ids))
+        links.append(np.stack([ids[label[joined]], ids[joined]], 1))
+    a, b = np.concatenate(links).T
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _merged(label: np.ndarray, linked: np.ndarray, first: int) -> np.ndarray:
+    """Give linked members one label; row i of ``linked`` is member first + i."""
+    rows = slice(first, first + len(linked))
+    while True:
+        before = label.copy()
+        label[rows] = np.where(linked, label, len(label)).min(1)
+        np.minimum(label, np.where(linked, label[rows, None], len(label)).min(0), out=label)
+        least = np.arange(len(label))  # members that had one label stay together
+        np.minimum.at(least, before, label)
+        label = least[least[before]]
+        if (label == before).all():
+            return label
+
+
 def _links_within(docs: DataFrame, sets: DataFrame, families: DataFrame, words: int,
                   percent: int) -> DataFrame:
     """Links between the sets of each family that are similar by exact count.
@@ -233,11 +303,7 @@ def _links(members: pa.Table, percent: int) -> pa.Table:
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     common = common_elements(lists.flatten().to_numpy(), sizes)
     similar = (100 + percent) * common >= percent * (sizes[:, None] + sizes)
-    label, before = np.arange(len(ids)), None
-    while before is None or (label != before).any():
-        before = label
-        label = np.where(similar, label, len(ids)).min(1)
-        label = label[label]
+    label = _merged(np.arange(len(ids)), similar, 0)
     joined = label != np.arange(len(ids))
     return pa.table({"a": ids[label[joined]], "b": ids[joined]})
 
