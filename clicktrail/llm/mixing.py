@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.text import row_count, stored
+from clicktrail.llm.text import joinable
 
 WORD = r"[^\x20\x09-\x0D]+"
-BROADCAST_SOURCES = 100_000
 _BINS = 4096
 
 
@@ -38,9 +37,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: f
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                             .cast("long"))
     bins = sized.groupBy("source", draw.alias("bin")).agg(F.sum("size").alias("n"))
-    plan = stored(_plan(bins, weights, budget, max_epochs), "mix")
-    if row_count(plan, BROADCAST_SOURCES) <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    plan = joinable(_plan(bins, weights, budget, max_epochs), "mix", rows=100_000)
     once_more = (F.when(draw < F.col("_border"), F.col("size"))
                  .when(draw == F.col("_border"), F.round(F.col("size") * F.col("_part")))
                  .otherwise(0))

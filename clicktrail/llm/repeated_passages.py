@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.llm.text import (
-    NOT_ALPHANUMERIC, byte_table, chunks, find_words, mix, row_count, sequence_sums, stored)
+    NOT_ALPHANUMERIC, byte_table, chunks, find_words, joinable, mix, sequence_sums)
 
-BROADCAST_PASSAGES = 500_000
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
                                    T.StructField("end", T.LongType())]))
 
@@ -62,12 +61,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
                 .where(F.col("words") >= min_words)
                 .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high")))
                                        .alias("_passages")))
-    passages = stored(passages, "passages")
-    if row_count(passages, BROADCAST_PASSAGES) <= BROADCAST_PASSAGES:
-        passages = F.broadcast(passages)
     docs = docs.drop("removed")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", _SPANS)])
-    return docs.join(passages, "doc_id", "left").select(*docs.columns, "_passages").mapInArrow(
+    return docs.join(joinable(passages, "passages"), "doc_id", "left").select(*docs.columns, "_passages").mapInArrow(
         _cut, schema)
 
 

@@ -30,13 +30,12 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.components import connected_components
 from clicktrail.llm.text import (
-    WHITE_SPACE, byte_table, chunks, distinct_per_row, find_words, mix, row_count,
+    WHITE_SPACE, byte_table, chunks, distinct_per_row, find_words, joinable, mix,
     sequence_hashes, stored)
 
 BAND_GROWTH = 1.25
 BLOCK_SHINGLES = 1 << 17
 BLOCK_MEMBERS = 1024
-BROADCAST_ROWS = 500_000
 _CELLS = 3
 
 
@@ -204,37 +203,47 @@ def _near_rows(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.R
 
 
 def _near_links(rows: np.ndarray, cuts: np.ndarray, percent: int) -> pa.RecordBatch:
-    links = [np.zeros((0, 2), np.int64)]
-    ends = [*cuts.tolist(), len(rows)]
-    for begin, end in zip([0, *ends], ends):
-        _, ids, n = rows[begin:end, :3].T
-        lows, highs = np.ascontiguousarray(rows[begin:end, 3:].T).view(np.uint64)
-        label = np.arange(len(ids))
-        for low in range(0, len(ids), 512):
-            part = slice(low, low + 512)
-            apart = (np.bitwise_count(lows[part, None] ^ lows).astype(np.int64)
-                     + np.bitwise_count(highs[part, None] ^ highs))
-            near = (100 + percent) * apart <= (100 - percent) * (n[part, None] + n)
-            near &= percent * np.maximum(n[part, None], n) <= 100 * np.minimum(n[part, None], n)
-            label = _merged(label, near, low)
-        joined = label != np.arange(len(ids))
-        links.append(np.stack([ids[label[joined]], ids[joined]], 1))
+    """Compare each bucket; its members are sorted by size, so partners are close by."""
+    ids, n = rows[:, 1], rows[:, 2]
+    lows, highs = np.ascontiguousarray(rows[:, 3:].T).view(np.uint64)
+    bounds = np.concatenate([[0], cuts, [len(rows)]])
+    firsts = bounds[:-1][np.diff(bounds) == 2]
+    near = _may_link(n, lows, highs, firsts, firsts + 1, percent)
+    links = [np.stack([ids[firsts[near]], ids[firsts[near] + 1]], 1)]
+    large = np.flatnonzero(np.diff(bounds) > 2)
+    for begin, end in zip(bounds[large].tolist(), bounds[large + 1].tolist()):
+        pairs = []
+        for low in range(begin, end, 256):
+            part = np.arange(low, min(low + 256, end))
+            last = begin + np.searchsorted(n[begin:end], n[part[-1]] * 100 // percent, "right")
+            i, j = np.nonzero(_may_link(n, lows, highs, part[:, None], np.arange(low, last), percent))
+            pairs.append(np.stack([i, j])[:, i < j] + low - begin)
+        label = _groups(end - begin, *np.concatenate(pairs, 1))
+        joined = np.flatnonzero(label != np.arange(end - begin))
+        links.append(np.stack([ids[begin + label[joined]], ids[begin + joined]], 1))
     a, b = np.concatenate(links).T
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _merged(label: np.ndarray, linked: np.ndarray, first: int) -> np.ndarray:
-    """Give linked members one label; row i of ``linked`` is member first + i."""
-    rows = slice(first, first + len(linked))
+def _may_link(n: np.ndarray, lows: np.ndarray, highs: np.ndarray, i: np.ndarray, j: np.ndarray,
+              percent: int) -> np.ndarray:
+    apart = np.bitwise_count(lows[i] ^ lows[j]) + np.bitwise_count(highs[i] ^ highs[j])
+    return apart <= (n[i] + n[j]) * (100 - percent) // (100 + percent)
+
+
+def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member that each of ``size`` members is connected with."""
+    label = np.arange(size)
     while True:
-        before = label.copy()
-        label[rows] = np.where(linked, label, len(label)).min(1)
-        np.minimum(label, np.where(linked, label[rows, None], len(label)).min(0), out=label)
-        least = np.arange(len(label))  # members that had one label stay together
-        np.minimum.at(least, before, label)
-        label = least[least[before]]
-        if (label == before).all():
+        least = np.minimum(label[a], label[b])
+        after = label.copy()
+        for end in (a, b):
+            np.minimum.at(after, label[end], least)
+            np.minimum.at(after, end, least)
+        after = after[after]
+        if (after == label).all():
             return label
+        label = after
 
 
 def _links_within(docs: DataFrame, sets: DataFrame, families: DataFrame, words: int,
@@ -273,10 +282,7 @@ def _links_within(docs: DataFrame, sets: DataFrame, families: DataFrame, words:
                     sequence(0L, blocks[class - 1] - 1), other -> struct(
                         2 * class - 1 as low, other as i, pmod(set_id, blocks[class]) as j)))))
         """).alias("places"))
-    placed = stored(placed, "places")
-    if row_count(placed, BROADCAST_ROWS) <= BROADCAST_ROWS:
-        placed = F.broadcast(placed)
-    compared = (docs.join(placed, "doc_id").select("set_id", "family", "places", "text")
+    compared = (docs.join(joinable(placed, "places"), "doc_id").select("set_id", "family", "places", "text")
                 .mapInArrow(partial(_member_rows, words=words),
                             "set_id long, family long, places array<struct<low: long, i: long, j: long>>,"
                             " shingles array<long>")
@@ -303,7 +309,7 @@ def _links(members: pa.Table, percent: int) -> pa.Table:
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     common = common_elements(lists.flatten().to_numpy(), sizes)
     similar = (100 + percent) * common >= percent * (sizes[:, None] + sizes)
-    label = _merged(np.arange(len(ids)), similar, 0)
+    label = _groups(len(ids), *np.nonzero(similar))
     joined = label != np.arange(len(ids))
     return pa.table({"a": ids[label[joined]], "b": ids[joined]})
 

@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktrail.config import scratch_path
 
@@ -47,9 +48,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_count(df: DataFrame, limit: int) -> int:
-    """The number of rows, counted no further than one above ``limit``."""
-    return df.limit(limit + 1).count()
+def joinable(df: DataFrame, purpose: str, rows: int = 500_000) -> DataFrame:
+    """``df``, stored, for a join with a large table: broadcast only up to ``rows`` rows."""
+    df = stored(df, purpose)
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
 def mix(x: np.ndarray) -> np.ndarray:

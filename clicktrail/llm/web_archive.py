@@ -9,14 +9,12 @@ chain is followed by pointer jumping, which doubles its steps every round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.text import row_count, stored
+from clicktrail.llm.text import joinable, stored
 
 MAGIC = "WARC/1.1\r\n"
-BROADCAST_REVISITS = 500_000
 _PAGE = "urn:clicktrail:page:"
 _BREAK = "\r\n\r\n"
 _RANGE = 1 << 20
@@ -44,10 +42,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     first = (digests.where(F.col("n") >= min_revisit_bytes).groupBy("digest", "n")
              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
              .where("copies > 1").drop("copies"))
-    revisits = stored(digests.join(first, ["digest", "n"]).where("page_id <> first_id")
+    revisits = joinable(digests.join(first, ["digest", "n"]).where("page_id <> first_id")
                       .select("page_id", "first_id"), "revisits")
-    if row_count(revisits, BROADCAST_REVISITS) <= BROADCAST_REVISITS:
-        revisits = F.broadcast(revisits)
     again = F.col("first_id").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.octet_length("html"), F.lit(_BREAK))
