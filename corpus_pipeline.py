@@ -14,6 +14,7 @@ from clicktrail.llm.language import fit_language_model, identify_language
 from clicktrail.llm.mixing import mix_sources
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 from clicktrail.llm.similar_documents import similar_documents
+from clicktrail.llm.text import joinable
 from clicktrail.sources.tables import read_table
 
 
@@ -25,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
     copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(joinable(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
