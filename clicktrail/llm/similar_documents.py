@@ -6,7 +6,8 @@ into n parts of three cells each, with n > k / 2: then some part holds at most
 one difference, and the sets agree on two of its three cells. A signature
 hashes two cells of a part, so similar sets always share a signature. n
 depends on the size band of the larger set; a smaller set also signs for the
-next bands that its similar partners can lie in.
+next band if similar partners can lie there. A set signs only as many of the n
+parts as the differences to its largest similar partner there call for.
 
 Sets with a signature in common are first compared by parities: each set has 128
 bits that say whether the elements in each of 128 ranges of hashes are odd in
@@ -33,7 +34,7 @@ from clicktrail.llm.text import (
     WHITE_SPACE, byte_table, chunks, distinct_per_row, find_words, joinable, mix,
     sequence_hashes, stored)
 
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.4
 BLOCK_SHINGLES = 1 << 17
 BLOCK_MEMBERS = 1024
 _CELLS = 3
@@ -117,8 +118,8 @@ def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         base, spare = differences // 2 + 1, 0
         while differences and spare < 64:
             n = base + spare
-            bare = n * _CELLS * math.exp(-low * percent / 100 * (_CELLS - 1) / _CELLS / n)
-            if bare < 1e-3 or spare >= bare + 5 * math.sqrt(bare):
+            bare = n * _CELLS * math.exp(-low * (_CELLS - 1) / _CELLS / n)
+            if bare < 1e-3 or spare >= bare + 3 * math.sqrt(bare):
                 break
             spare += 1
         parts.append(base + spare if differences else 0)
@@ -139,14 +140,14 @@ def signatures(rows: np.ndarray, values: np.ndarray, sizes: np.ndarray,
         signs = (sizes > 0) & (own + above < len(parts)) & (lows[band] * percent <= sizes * 100)
         if not signs.any():
             break
-        n = np.where(signs, parts[band], 0)
+        partner = np.minimum(lows[band + 1] - 1, sizes * 100 // percent)
+        differences = (sizes + partner) * (100 - percent) // (100 + percent)
+        n = np.where(signs & (differences > 0), differences // 2 + 1 + spares[band], 0)
         first = np.cumsum(n) - n
-        here = n[rows] > 0
-        if not here.any():
-            continue
-        part = ((spread[here] >> np.uint64(32)) * n[rows[here]].astype(np.uint64)) >> np.uint64(32)
+        part = ((spread >> np.uint64(32)) * parts[band][rows].astype(np.uint64)) >> np.uint64(32)
+        here = part < n[rows]
         cell = ((spread[here] & np.uint64(0xFFFFFFFF)) * np.uint64(_CELLS)) >> np.uint64(32)
-        index = (first[rows[here]] + part.astype(np.int64)) * _CELLS + cell.astype(np.int64)
+        index = (first[rows[here]] + part[here].astype(np.int64)) * _CELLS + cell.astype(np.int64)
         sums = np.zeros(int(n.sum()) * _CELLS, np.uint64)
         np.add.at(sums, index, values[here])
         counts = np.bincount(index, minlength=len(sums)).reshape(-1, _CELLS)
