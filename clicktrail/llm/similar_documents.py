@@ -9,8 +9,8 @@ depends on the size band of the larger set; a smaller set also signs for the
 next band if similar partners can lie there. A set signs only as many of the n
 parts as the differences to its largest similar partner there call for.
 
-Sets with a signature in common are first compared by parities: each set has 128
-bits that say whether the elements in each of 128 ranges of hashes are odd in
+Sets with a signature in common are first compared by parities: each set has some
+bits per element, which say whether the elements that fall on a bit are odd in
 number. Sets with k differences differ in at most k bits, so this rules out
 unrelated sets that merely share common phrases, and never a similar one. What
 stays connected is a family. Within a family similarities are counted exactly,
@@ -55,7 +55,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     sets = stored(docs.mapInArrow(
         partial(_set_rows, words=words),
-        "doc_id long, n_shingles long, set_id long, low_bits long, high_bits long"), "sets")
+        "doc_id long, n_shingles long, set_id long, parities binary"), "sets")
     signatures = docs.select("text").mapInArrow(
         partial(_signature_rows, words=words, percent=percent), "signature long, set_id long")
     first = F.first("set_id").over(Window.partitionBy("signature").orderBy("set_id"))
@@ -90,17 +90,20 @@ def _shingle_sets(data: np.ndarray, bounds: np.ndarray,
 def _set_rows(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for piece, data, bounds in chunks(batches):
         rows, values, sizes, ids = _shingle_sets(data, bounds, words)
-        bit = np.uint64(1) << (values & np.uint64(63))
-        half = (values >> np.uint64(6)) & np.uint64(1) == 1
-        filled, parities = sizes > 0, np.zeros((2, len(sizes)), np.uint64)
-        firsts = (np.cumsum(sizes) - sizes)[filled]
-        for parity, own in zip(parities, (~half, half)):
-            if len(firsts):
-                parity[filled] = np.bitwise_xor.reduceat(np.where(own, bit, np.uint64(0)), firsts)
         yield pa.RecordBatch.from_arrays(
             [piece.column(0), pa.array(sizes, pa.int64()), pa.array(ids),
-             *map(pa.array, parities.view(np.int64))],
-            ["doc_id", "n_shingles", "set_id", "low_bits", "high_bits"])
+             _parities(rows, values, sizes)],
+            ["doc_id", "n_shingles", "set_id", "parities"])
+
+
+def _parities(rows: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Bits by the last digits of the hashes: a power of two, 1.5 to 3 per element."""
+    bits = 2 ** np.ceil(np.log2(np.maximum(1.5 * sizes, 64))).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    place = ends[rows] + (values & (bits[rows] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(place, minlength=ends[-1]).astype(np.uint8) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(odd)])
 
 
 def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,54 +187,88 @@ def _signature_rows(batches: Iterable[pa.RecordBatch], words: int,
 
 def _near(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members of a bucket whose sizes and parities allow similarity."""
-    marks = sets.select("set_id", F.col("n_shingles").alias("n"), "low_bits", "high_bits").distinct()
+    marks = sets.select("set_id", F.col("n_shingles").alias("n"), "parities").distinct()
     members = buckets.select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("set_id"))
     return (members.join(marks, "set_id").repartition("bucket").sortWithinPartitions("bucket", "n")
-            .select("bucket", "set_id", "n", "low_bits", "high_bits")
+            .select("bucket", "set_id", "n", "parities")
             .mapInArrow(partial(_near_rows, percent=percent), "a long, b long").distinct())
 
 
 def _near_rows(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by bucket; the last bucket of a batch may go on in the next."""
-    rest = np.zeros((0, 5), np.int64)
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns], 1)])
-        cuts = np.flatnonzero(rows[1:, 0] != rows[:-1, 0]) + 1
-        last = int(cuts[-1]) if len(cuts) else 0
-        rest = rows[last:]
-        yield _near_links(rows[:last], cuts[:-1], percent)
-    yield _near_links(rest, np.zeros(0, np.int64), percent)
-
-
-def _near_links(rows: np.ndarray, cuts: np.ndarray, percent: int) -> pa.RecordBatch:
+        bucket = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
+        if rest and len(bucket) and rest[-1].column(0)[0].as_py() != bucket[0]:
+            cuts = np.concatenate([[0], cuts])
+        if len(cuts):
+            yield _near_links(pa.Table.from_batches([*rest, batch.slice(0, cuts[-1])]), percent)
+            rest, batch = [], batch.slice(cuts[-1])
+        if batch.num_rows:
+            rest.append(batch)
+    if rest:
+        yield _near_links(pa.Table.from_batches(rest), percent)
+
+
+class _Marks:
+    """Sizes and parities of sets; longer parities fold to the length of shorter ones."""
+
+    def __init__(self, n: np.ndarray, parities: pa.Array, percent: int):
+        self.n, self.percent = n, percent
+        starts = np.frombuffer(parities.buffers()[1], np.int32)[parities.offset:][:len(n) + 1]
+        words = np.frombuffer(parities.buffers()[2], np.uint8)[starts[0]:starts[-1]].view(np.uint64)
+        starts = (starts - starts[0]) // 8
+        self.length = np.diff(starts)
+        self.folded, self.place = {}, {}
+        longer = np.zeros((0, 2 * int(self.length.max(initial=1))), np.uint64)
+        for length in 2 ** np.arange(int(self.length.max(initial=1)).bit_length())[::-1]:
+            own = np.flatnonzero(self.length == length)
+            here = np.flatnonzero(self.length >= length)
+            self.place[length] = place = np.zeros(len(n), np.int64)
+            place[here] = np.arange(len(here))
+            self.folded[length] = folded = np.zeros((len(here), length), np.uint64)
+            folded[place[own]] = words[starts[own, None] + np.arange(length)]
+            folded[place[self.length > length]] = longer[:, :length] ^ longer[:, length:]
+            longer = folded
+
+    def may_link(self, i: np.ndarray, j: np.ndarray, length: int) -> np.ndarray:
+        """Whether sets i and j, with parities of ``length`` words at least, can be similar."""
+        folded, place = self.folded[length], self.place[length]
+        apart = sum(np.bitwise_count(folded[place[i], w] ^ folded[place[j], w]).astype(np.int32)
+                    for w in range(length))
+        return apart <= (self.n[i] + self.n[j]) * (100 - self.percent) // (100 + self.percent)
+
+
+def _near_links(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Compare each bucket; its members are sorted by size, so partners are close by."""
-    ids, n = rows[:, 1], rows[:, 2]
-    lows, highs = np.ascontiguousarray(rows[:, 3:].T).view(np.uint64)
-    bounds = np.concatenate([[0], cuts, [len(rows)]])
-    firsts = bounds[:-1][np.diff(bounds) == 2]
-    near = _may_link(n, lows, highs, firsts, firsts + 1, percent)
-    links = [np.stack([ids[firsts[near]], ids[firsts[near] + 1]], 1)]
+    bucket, ids, n = (rows[c].to_numpy() for c in ("bucket", "set_id", "n"))
+    parities = rows["parities"].combine_chunks()
+    marks = _Marks(n, parities.chunk(0) if isinstance(parities, pa.ChunkedArray) else parities, percent)
+    bounds = np.concatenate([[0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(ids)]])
+    pairs = bounds[:-1][np.diff(bounds) == 2]
+    shorter = np.minimum(marks.length[pairs], marks.length[pairs + 1])
+    links = []
+    for length in np.unique(shorter):
+        own = pairs[shorter == length]
+        own = own[marks.may_link(own, own + 1, length)]
+        links.append(np.stack([ids[own], ids[own + 1]], 1))
     large = np.flatnonzero(np.diff(bounds) > 2)
     for begin, end in zip(bounds[large].tolist(), bounds[large + 1].tolist()):
-        pairs = []
+        near = []
         for low in range(begin, end, 256):
             part = np.arange(low, min(low + 256, end))
             last = begin + np.searchsorted(n[begin:end], n[part[-1]] * 100 // percent, "right")
-            i, j = np.nonzero(_may_link(n, lows, highs, part[:, None], np.arange(low, last), percent))
-            pairs.append(np.stack([i, j])[:, i < j] + low - begin)
-        label = _groups(end - begin, *np.concatenate(pairs, 1))
+            i, j = np.nonzero(marks.may_link(part[:, None], np.arange(low, last),
+                                             marks.length[low:last].min()))
+            near.append(np.stack([i, j])[:, i < j] + low - begin)
+        label = _groups(end - begin, *np.concatenate(near, 1))
         joined = np.flatnonzero(label != np.arange(end - begin))
         links.append(np.stack([ids[begin + label[joined]], ids[begin + joined]], 1))
-    a, b = np.concatenate(links).T
+    a, b = np.concatenate([np.zeros((0, 2), np.int64), *links]).T
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _may_link(n: np.ndarray, lows: np.ndarray, highs: np.ndarray, i: np.ndarray, j: np.ndarray,
-              percent: int) -> np.ndarray:
-    apart = np.bitwise_count(lows[i] ^ lows[j]) + np.bitwise_count(highs[i] ^ highs[j])
-    return apart <= (n[i] + n[j]) * (100 - percent) // (100 + percent)
-
-
 def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member that each of ``size`` members is connected with."""
     label = np.arange(size)
