@@ -76,7 +76,7 @@ def _plan(bins: DataFrame, weights: Sequence[float], budget: float,
               .select(F.col("source").alias("_source"), "source_size", "target", "_whole", "more"))
     up_to = (F.sum("n").over(Window.partitionBy("source").orderBy("bin")))
     border = F.struct(F.col("bin").alias("_border"),
-                      ((F.col("more") - F.col("up_to") + F.col("n")) / F.col("n")).alias("_part"))
+                      F.try_divide(F.col("more") - F.col("up_to") + F.col("n"), "n").alias("_part"))
     return (bins.withColumn("up_to", up_to)
             .join(shares, F.col("source").eqNullSafe(F.col("_source")))
             .groupBy("_source", "source_size", "target", "_whole")
