@@ -27,7 +27,7 @@ THIRD_PARTY = "第三方"
 
 # A flag equal to the number 1: optional plus sign, leading zeros, optional
 # all-zero fraction ("1", "01", "+1", "1.0", "1.").
-_ONE = r"^\+?0*1(\.0*)?$"
+_ONE = r"^\+?0*1(\.0*)?\z"
 
 
 def area_level(area_name: Column | str,

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.config import checkpoint_root, checkpointed
+from clicktrail.config import checkpointed
 
 
 def _nodes(counts: DataFrame) -> DataFrame:
@@ -22,9 +22,8 @@ def _nodes(counts: DataFrame) -> DataFrame:
             .unionByName(counts.select(F.col("dst").alias("page_id"))).distinct())
 
 
-def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              doublings: int = 5, max_fill: float = 4.0,
-              small_table_rows: int = 1_000_000) -> DataFrame:
+def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+              rounds_per_check: int = 4) -> DataFrame:
     """Stationary visit share of a damped random walk over weighted page pairs.
 
     rank(q) = (1 - d)/N + d (sum_p rank(p) w(p, q) / out(p) + D/N), where D is
@@ -33,18 +32,12 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
     the affine map T(x) = 1/N + d P'x, with P' the out-weight normalised edge
     table; iterating T needs no global sum per step.
 
-    T is first composed with itself ``doublings`` times (T o T has matrix
-    (dP')^2 and offset b + dP'b), so each round advances 2^doublings steps
-    with one join and aggregation. Composition can fill in the edge table,
-    so doubling stops early once the composed table would hold more than
-    ``max_fill`` times the rows of the original one (tables below
-    ``small_table_rows`` always pass). P' has column sums at most 1,
-    so after k steps the error is at most d^k (1/(1-d) + 1) while every entry
-    is at least 1/N; the number of rounds for a relative error below
-    ``tolerance`` follows from that bound, without convergence checks.
+    Every few rounds the ranks are checkpointed and compared with the round
+    before. T shrinks distances by d, so the remaining error is at most
+    d / (1 - d) times that change; every rank is at least 1/N, which makes the
+    relative error at most N times as large. Iteration stops when this is below
+    ``tolerance``, or when rounding keeps the change from shrinking.
     """
-    spark = counts.sparkSession
-    checkpoint_root(spark)
     # The edge table feeds several derived tables; store it once.
     counts = checkpointed(counts.select("src", "dst", "n"))
     nodes = checkpointed(_nodes(counts))
@@ -52,62 +45,47 @@ def page_rank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out = counts.groupBy("src").agg(F.sum("n").alias("_out"))
-    matrix = checkpointed(counts.join(out, "src")
-                    .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("_out")).alias("w")))
-    offset = checkpointed(nodes.withColumn("x", F.lit(1.0 / n)))
-
-    def apply(m: DataFrame, x: DataFrame, b: DataFrame) -> DataFrame:
-        flow = (x.join(m, x["page_id"] == m["src"])
-                .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("_in")))
-        return (b.join(flow.withColumnRenamed("dst", "page_id"), "page_id", "left")
-                .select("page_id", (F.col("x") + F.coalesce("_in", F.lit(0.0))).alias("x")))
-
-    edges = matrix.count()
-    done = 0
-    for _ in range(doublings):
-        left = matrix.select("src", F.col("dst").alias("_mid"), F.col("w").alias("_w1"))
-        right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("w").alias("_w2"))
-        squared = checkpointed(left.join(right, "_mid").groupBy("src", "dst")
-                               .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("w")))
-        if squared.count() > max(max_fill * edges, small_table_rows):
+    edges = checkpointed(counts.join(out, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("n") / F.col("_out")).alias("w")))
+
+    def step(x: DataFrame) -> DataFrame:
+        flow = (x.join(edges, x["page_id"] == edges["src"])
+                .groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("x") * F.col("w")).alias("_in")))
+        return (nodes.join(flow, "page_id", "left")
+                .select("page_id", (F.lit(1.0 / n) + F.coalesce("_in", F.lit(0.0))).alias("x")))
+
+    x, change, before = nodes.withColumn("x", F.lit(1.0 / n)), math.inf, math.inf
+    while change * n * damping / (1 - damping) > tolerance:
+        for _ in range(rounds_per_check - 1):
+            x = step(x)
+        x = checkpointed(x)
+        after = checkpointed(step(x))
+        change = (after.join(x.withColumnRenamed("x", "_x"), "page_id")
+                  .agg(F.sum(F.abs(F.col("x") - F.col("_x")))).first()[0])
+        x = after
+        if change >= before:
             break
-        offset = checkpointed(apply(matrix, offset, offset))
-        matrix = squared
-        done += 1
-
-    bound = 1.0 / (1.0 - damping) + 1.0
-    steps = math.ceil(math.log(tolerance / (n * bound)) / math.log(damping))
-    x = offset
-    for _ in range(max(1, math.ceil(steps / 2 ** done))):
-        x = checkpointed(apply(matrix, x, offset))
+        before = change
     total = x.agg(F.sum("x")).first()[0]
     return x.select("page_id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def hops_from(counts: DataFrame, start: str = "1", max_hops: int = 10_000) -> DataFrame:
+def hops_from(counts: DataFrame, start: str = "1") -> DataFrame:
     """Fewest transitions from ``start`` to every reachable page (breadth first).
 
-    Each round joins the frontier to the distinct edges and drops pages
-    already reached; it stops when the frontier is empty.
+    The start has 0 hops, also when no transition touches it. Each round joins
+    the frontier to the distinct edges and drops pages already reached; it stops
+    when the frontier is empty. Only a round's new pages are stored.
     """
-    spark = counts.sparkSession
-    checkpoint_root(spark)
     edges = checkpointed(counts.select("src", "dst").distinct())
-    reached = (edges.select(F.col("src").alias("page_id"))
-               .unionByName(edges.select(F.col("dst").alias("page_id")))
-               .where(F.col("page_id") == start).distinct()
-               .select("page_id", F.lit(0).alias("hops")))
-    frontier = reached
+    frontier = reached = counts.sparkSession.createDataFrame([(start, 0)], "page_id string, hops int")
     hops = 0
-    while hops < max_hops:
+    while not frontier.isEmpty():
         hops += 1
-        nxt = (frontier.join(edges, frontier["page_id"] == edges["src"])
-               .select(F.col("dst").alias("page_id")).distinct()
-               .join(reached, "page_id", "left_anti")
-               .select("page_id", F.lit(hops).alias("hops")))
-        nxt = checkpointed(nxt)
-        if nxt.isEmpty():
-            break
-        reached = checkpointed(reached.unionByName(nxt))
-        frontier = nxt
+        frontier = checkpointed(
+            frontier.join(edges, frontier["page_id"] == edges["src"])
+            .select(F.col("dst").alias("page_id")).distinct()
+            .join(reached, "page_id", "left_anti")
+            .select("page_id", F.lit(hops).alias("hops")))
+        reached = reached.unionByName(frontier)
     return reached

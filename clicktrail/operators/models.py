@@ -15,10 +15,11 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.ordered import neighbours, ordered_row_number
+from clicktrail.config import checkpointed
+from clicktrail.operators.sessions import visits_with_neighbours
 
 # One session in this many is kept out of training, to measure quality on;
 # every session is still scored.
@@ -43,9 +44,7 @@ def next_page_examples(actions: DataFrame) -> DataFrame:
                      & F.col("action_time").isNotNull())
               .select("session_id", "page_id", "action_time", "seq",
                       _action_type().alias("action_type")))
-    around = neighbours(visits, ["session_id"], ["action_time", "seq"], "page_id",
-                        prev_name="prev_page", next_name="next_page")
-    return (around.where(F.col("next_page").isNotNull())
+    return (visits_with_neighbours(visits).where(F.col("next_page").isNotNull())
             .withColumn("prev_page", F.coalesce("prev_page", F.lit("<start>"))))
 
 
@@ -54,7 +53,7 @@ def fit_next_page(examples: DataFrame) -> PipelineModel:
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
               for c in ("page_id", "prev_page", "action_type")]
     stages.append(StringIndexer(inputCol="next_page", outputCol="label",
-                                handleInvalid="skip"))
+                                handleInvalid="error"))
     stages.append(OneHotEncoder(inputCols=["page_id_ix", "prev_page_ix", "action_type_ix"],
                                 outputCols=["page_vec", "prev_vec", "type_vec"],
                                 handleInvalid="keep"))
@@ -71,10 +70,11 @@ def next_page_model(actions: DataFrame) -> DataFrame:
     predicted next page, the predicted page's probability and ``held_out``,
     true for sessions the model never saw (use those to measure accuracy).
     """
-    examples = next_page_examples(actions).withColumn("held_out", _held_out())
+    examples = checkpointed(next_page_examples(actions).withColumn("held_out", _held_out()))
     model = fit_next_page(examples.where(~F.col("held_out")))
     labels = model.stages[3].labels
-    scored = model.transform(examples)
+    # Scoring needs no label, and a next page may be one that training never saw.
+    scored = PipelineModel([s for i, s in enumerate(model.stages) if i != 3]).transform(examples)
     predicted = F.element_at(F.array(*[F.lit(x) for x in labels]),
                              F.col("prediction").cast("int") + 1)
     return scored.select("session_id", "seq", "page_id", "prev_page", "action_type",
@@ -84,29 +84,34 @@ def next_page_model(actions: DataFrame) -> DataFrame:
 
 
 def pay_examples(actions: DataFrame, early: int = 5) -> DataFrame:
-    """Per session: counts over its first ``early`` actions and whether it ends paying."""
+    """Per session: counts over its first ``early`` actions and whether it ends paying.
+
+    The last action is the label and never counts as an early one, so a session
+    of one action has nothing to go by.
+    """
     rows = (actions.where(F.col("session_id").isNotNull() & (F.col("session_id") != "")
                           & F.col("action_time").isNotNull())
             .select("session_id", "page_id", "action_time", "seq",
                     _action_type().alias("action_type")))
-    numbered = ordered_row_number(rows, ["session_id"],
-                                  [F.col("action_time").asc(), F.col("seq").asc()],
-                                  name="position")
-    first = numbered.where(F.col("position") <= early)
+    in_order = Window.partitionBy("session_id").orderBy("action_time", "seq")
+    ends = rows.groupBy("session_id").agg(
+        F.max_by("action_type", F.struct("action_time", "seq")).alias("_last"),
+        F.count(F.lit(1)).alias("_actions"))
+    first = (rows.withColumn("position", F.row_number().over(in_order))
+             .where(F.col("position") <= early).join(ends, "session_id"))
+    before_end = F.col("position") < F.col("_actions")
     kind = F.col("action_type")
-    features = first.groupBy("session_id").agg(
-        F.count(F.lit(1)).cast("double").alias("early_actions"),
-        F.count(F.when(kind == "search", 1)).cast("double").alias("early_searches"),
-        F.count(F.when(kind == "click", 1)).cast("double").alias("early_clicks"),
-        F.count(F.when(kind == "order", 1)).cast("double").alias("early_orders"),
-        F.count(F.when(kind == "pay", 1)).cast("double").alias("early_pays"),
-        F.count_distinct("page_id").cast("double").alias("early_pages"),
-        F.timestamp_diff("SECOND", F.min("action_time"), F.max("action_time"))
+    features = first.groupBy("session_id", "_last").agg(
+        F.count(F.when(before_end, 1)).cast("double").alias("early_actions"),
+        F.count(F.when(before_end & (kind == "search"), 1)).cast("double").alias("early_searches"),
+        F.count(F.when(before_end & (kind == "click"), 1)).cast("double").alias("early_clicks"),
+        F.count(F.when(before_end & (kind == "order"), 1)).cast("double").alias("early_orders"),
+        F.count(F.when(before_end & (kind == "pay"), 1)).cast("double").alias("early_pays"),
+        F.count_distinct(F.when(before_end, F.col("page_id"))).cast("double").alias("early_pages"),
+        F.coalesce(F.timestamp_diff("SECOND", F.min(F.when(before_end, F.col("action_time"))),
+                                    F.max(F.when(before_end, F.col("action_time")))), F.lit(0))
         .cast("double").alias("early_seconds"))
-    ends = rows.groupBy("session_id").agg(
-        F.max_by("action_type", F.struct("action_time", "seq")).alias("_last"))
-    return (features.join(ends, "session_id")
-            .withColumn("label", (F.col("_last") == "pay").cast("double")).drop("_last"))
+    return (features.withColumn("label", (F.col("_last") == "pay").cast("double")).drop("_last"))
 
 
 PAY_FEATURES = ["early_actions", "early_searches", "early_clicks", "early_orders",

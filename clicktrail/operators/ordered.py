@@ -1,178 +1,68 @@
 """Ordered work inside groups that may be huge.
 
 Window functions partition by their group key, so every row of one group meets
-in one task. A crawler session or a dominant area can hold a third of a table,
-which would put a third of the table in one task. ``segment_groups`` keeps
-ordinary groups whole and cuts only the groups above a row limit into
-contiguous, ordered, bounded segments by range partitioning on (key, order).
-Windows then partition by (key, segment), and the few rows at segment edges
-are stitched together from a per-segment summary whose size is bounded by the
-number of segments.
+in one task. A crawler session or a dominant area can hold a third of a table.
+The functions here cut every group into parts by a value that follows the
+order, such as the hour of a time. Windows then work on (key, part), and a
+summary with one row per part tells each part about its neighbours: as extra
+rows that take part in the window and are dropped afterwards. A row's part
+depends on the row alone, so results never depend on partitions or sampling.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+PART = "_part"
 
-SEGMENT = "_segment"
 
-# Groups larger than this many rows are cut into segments of about this size.
-DEFAULT_MAX_GROUP_ROWS = 20_000
-# At most this many groups are treated as hot; their keys are broadcast. Any
-# further large groups stay whole, which is still exact, only slower.
-DEFAULT_MAX_HOT_GROUPS = 100_000
-# Upper bound on segments, so the per-segment summaries stay broadcastable.
-DEFAULT_MAX_SEGMENTS = 20_000
-
-
-def _hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int,
-                max_hot_groups: int, max_segments: int):
-    """Keys of the groups above the row limit, and a segment count.
-
-    Returns None when no group is hot. One job counts rows per key (a partial
-    aggregate, so even the largest group is reduced map side) and returns at
-    most ``max_hot_groups`` keys, the largest first. That bounded key list
-    is what a broadcast ships to every executor anyway.
-    """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    rows = (sizes.where(F.col("_rows") > max_group_rows)
-            .orderBy(F.col("_rows").desc()).limit(max_hot_groups).collect())
-    if not rows:
-        return None
-    n_parts = max(2, min(max_segments, math.ceil(sum(r["_rows"] for r in rows)
-                                                 / max_group_rows)))
-    schema = StructType([df.schema[k] for k in keys])
-    hot_keys = df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in rows],
-                                               schema)
-    return hot_keys, n_parts
-
-
-def segment_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                       max_group_rows: int, max_hot_groups: int,
-                       max_segments: int) -> tuple[DataFrame, bool]:
-    """``segment_groups`` plus whether any group was large enough to be cut."""
-    found = _hot_groups(df, keys, max_group_rows, max_hot_groups, max_segments)
-    if found is None:
-        return df.withColumn(SEGMENT, F.lit(-1)), False
-    hot_keys, n_parts = found
-    hot_rows = (_null_safe_join(df, hot_keys, keys, "left_semi")
-                .repartitionByRange(n_parts, *_cols(keys), *_cols(order))
-                .withColumn(SEGMENT, F.spark_partition_id()))
-    cold_rows = _null_safe_join(df, hot_keys, keys, "left_anti")
-    return cold_rows.withColumn(SEGMENT, F.lit(-1)).unionByName(hot_rows), True
-
-
-def segment_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                   max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-                   max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
-                   max_segments: int = DEFAULT_MAX_SEGMENTS) -> DataFrame:
-    """Add a ``_segment`` column so that (keys, _segment) groups are bounded.
-
-    Rows of groups with at most ``max_group_rows`` rows get segment -1 (the
-    whole group). Rows of larger groups are range partitioned on
-    (keys, order) and take their partition number as segment, so for one key
-    a higher segment always holds later rows in ``order``. Rows that tie on
-    (keys, order) always share a segment.
-    """
-    return segment_hot_groups(df, keys, order, max_group_rows, max_hot_groups, max_segments)[0]
-
-
-def _cols(items: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in items]
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str) -> DataFrame:
-    """Join a bounded table on keys where NULL equals NULL, by broadcast.
-
-    Only for right sides of proven small size (hot keys, segment summaries).
-    Keeps the left key columns only.
-    """
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(F.broadcast(r), cond, how)
-    if how in ("left_semi", "left_anti"):
-        return out
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
-def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-               value: str, prev_name: str | None = "prev",
-               next_name: str | None = "next",
-               max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+               part: Column, prev_name: str | None = "prev",
+               next_name: str | None = "next") -> DataFrame:
     """Each row with ``value`` of the previous and next row of its group.
 
-    Equivalent to lag/lead over Window.partitionBy(keys).orderBy(order), but
-    no task holds more than about ``max_group_rows`` rows of one group.
-    ``value`` must be non-NULL, so a NULL result means the group ends there.
+    Equivalent to lag/lead over Window.partitionBy(keys).orderBy(order).
+    ``part`` must never decrease along the order. Rows that tie on the order
+    must have equal values. ``value`` must be non-NULL, so a NULL result means
+    the group ends there.
     """
-    seg, any_hot = segment_hot_groups(df, keys, order, max_group_rows,
-                                      DEFAULT_MAX_HOT_GROUPS, DEFAULT_MAX_SEGMENTS)
-    w = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
-    out = seg
-    if prev_name:
-        out = out.withColumn(prev_name, F.lag(value).over(w))
-    if next_name:
-        out = out.withColumn(next_name, F.lead(value).over(w))
-    if not any_hot:
-        return out.drop(SEGMENT)
-    ordering = F.struct(*_cols(order))
-    edges = (seg.where(F.col(SEGMENT) >= 0)
-             .groupBy(*keys, SEGMENT)
-             .agg(F.min_by(value, ordering).alias("_first"),
-                  F.max_by(value, ordering).alias("_last")))
-    ws = Window.partitionBy(*keys).orderBy(SEGMENT)
-    edges = edges.select(*keys, SEGMENT,
-                         F.lag("_last").over(ws).alias("_before"),
-                         F.lead("_first").over(ws).alias("_after"))
-    # One row per hot segment: bounded by max_segments, safe to broadcast.
-    joined = _null_safe_join(out, edges, [*keys, SEGMENT], "left")
+    rows = df.withColumn(PART, part)
+    entry = F.struct(*order, value)
+    ends = rows.groupBy(*keys, PART).agg(F.min(entry).alias("_first"), F.max(entry).alias("_last"))
+    along = Window.partitionBy(*keys).orderBy(PART)
+    around = F.array_compact(F.array(F.lag("_last").over(along), F.lead("_first").over(along)))
+    borders = (ends.select(*keys, PART, around.alias("_around"))
+               .select(*keys, PART, F.inline("_around")).withColumn("_border", F.lit(True)))
+    within = Window.partitionBy(*keys, PART).orderBy(*order)
+    out = rows.withColumn("_border", F.lit(False)).unionByName(borders, allowMissingColumns=True)
     if prev_name:
-        joined = joined.withColumn(prev_name, F.coalesce(prev_name, "_before"))
+        out = out.withColumn(prev_name, F.lag(value).over(within))
     if next_name:
-        joined = joined.withColumn(next_name, F.coalesce(next_name, "_after"))
-    return joined.drop("_before", "_after", SEGMENT)
+        out = out.withColumn(next_name, F.lead(value).over(within))
+    return out.where(~F.col("_border")).drop("_border", PART)
 
 
 def ordered_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                       name: str = "row_number",
-                       max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """row_number() over (partition by keys order by order), skew safe.
+                       parts: Mapping[str, tuple[Column, Column]],
+                       name: str = "row_number") -> DataFrame:
+    """row_number() over (partition by keys order by order), part by part.
 
-    ``order`` are sort expressions with direction and NULL placement; range
-    partitioning uses the same expressions, so segments follow that order.
-    Within a hot group the number is the row count of earlier segments plus
-    the position inside the segment.
+    ``parts`` maps names of helper columns to their value and their sort
+    expression; sorting by them must agree with ``order``. A part's numbers
+    start after the row count of the parts before it.
     """
-    w_all = Window.partitionBy(*keys).orderBy(*order)
-    found = _hot_groups(df, keys, max_group_rows, DEFAULT_MAX_HOT_GROUPS,
-                        DEFAULT_MAX_SEGMENTS)
-    if found is None:
-        return df.withColumn(name, F.row_number().over(w_all))
-    hot_keys, n_parts = found
-    cold = (_null_safe_join(df, hot_keys, keys, "left_anti")
-            .withColumn(name, F.row_number().over(w_all)))
-    hot_rows = (_null_safe_join(df, hot_keys, keys, "left_semi")
-                .repartitionByRange(n_parts, *_cols(keys), *order)
-                .withColumn(SEGMENT, F.spark_partition_id()))
-    w_seg = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
-    counts = hot_rows.groupBy(*keys, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
-    ws = (Window.partitionBy(*keys).orderBy(SEGMENT)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*keys, SEGMENT,
-                            F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"))
-    numbered = _null_safe_join(hot_rows.withColumn("_pos", F.row_number().over(w_seg)),
-                               offsets, [*keys, SEGMENT], "left")
-    numbered = (numbered.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
-                .drop("_pos", "_offset", SEGMENT))
-    return cold.unionByName(numbered)
+    rows = df.withColumns({part: column for part, (column, _) in parts.items()})
+    before = (Window.partitionBy(*keys).orderBy(*[sort for _, sort in parts.values()])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (rows.groupBy(*keys, *parts).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*keys, *parts, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_step"),
+                      F.lit(0).alias("_place")))
+    within = (Window.partitionBy(*keys, *parts).orderBy("_place", *order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumns({"_step": F.lit(1).cast("long"), "_place": F.lit(1)})
+            .unionByName(starts, allowMissingColumns=True)
+            .withColumn(name, F.sum("_step").over(within).cast("int"))
+            .where("_place = 1").drop("_step", "_place", *parts))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.labels import DEFAULT_TIERS, area_level, seller_type
-from clicktrail.operators.ordered import DEFAULT_MAX_GROUP_ROWS, ordered_row_number
+from clicktrail.operators.ordered import ordered_row_number
 
 REPORT_COLUMNS = ["area_level", "area_name", "product_name", "click_num",
                   "seller_type", "product_rank"]
@@ -77,15 +77,15 @@ def _rank_order():
             F.col("extend_info").asc_nulls_last()]
 
 
-def product_rank(clicks: DataFrame, partition: tuple[str, ...] = ("area_name",),
-                 max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def product_rank(clicks: DataFrame, partition: tuple[str, ...] = ("area_name",)) -> DataFrame:
     """Number every group within its area: clicks desc, name, raw flag, NULLs last.
 
-    Ranks are unique (1, 2, 3, ... without ties). A dominant area is ranked
-    in ordered segments, so no task sorts the whole area.
+    Ranks are unique (1, 2, 3, ... without ties). An area is ranked in parts of
+    equal clicks and first letters, so no task sorts a whole dominant area.
     """
-    return ordered_row_number(clicks, list(partition), _rank_order(),
-                              name="product_rank", max_group_rows=max_group_rows)
+    parts = {"_clicks": (F.col("click_num"), F.col("_clicks").desc()),
+             "_letters": (F.substring("product_name", 1, 2), F.col("_letters").asc_nulls_last())}
+    return ordered_row_number(clicks, list(partition), _rank_order(), parts, name="product_rank")
 
 
 def top_products(clicks: DataFrame, k: int = 3,

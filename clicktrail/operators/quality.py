@@ -79,7 +79,7 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     pairs = (actions.where(F.col("search_keyword").isNotNull())
              .groupBy("search_keyword", "session_id")
              .agg(F.count(F.lit(1)).alias("_rows")))
-    ascii_only = F.col("search_keyword").rlike("^[\\x00-\\x7f]*$")
+    ascii_only = F.col("search_keyword").rlike("^[\\x00-\\x7f]*\\z")
     folded = (pairs.where(ascii_only)
               .withColumn("keyword", fold_ascii_keyword(F.col("search_keyword")))
               .unionByName(pairs.where(~ascii_only)

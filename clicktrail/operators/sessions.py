@@ -8,15 +8,16 @@ one second. Page ids stay text: '07' and ' 7' are not '7'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rounded_percent
-from clicktrail.operators.ordered import (DEFAULT_MAX_GROUP_ROWS, DEFAULT_MAX_HOT_GROUPS,
-                                          DEFAULT_MAX_SEGMENTS, SEGMENT, segment_hot_groups,
-                                          neighbours)
+from clicktrail.operators.ordered import PART, neighbours
 
 ORDER = ("action_time", "seq")
+# Sessions are worked on in parts of one such unit of time, so that a session
+# with a large share of all visits spreads over many tasks.
+PART_OF_TIME = "hour"
 
 
 def _non_empty(name: str):
@@ -36,25 +37,26 @@ def page_visits(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             .select(*extra, "session_id", "page_id", "action_time", "seq"))
 
 
-def visits_with_neighbours(visits: DataFrame,
-                           max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def part_of_time(unit: str = PART_OF_TIME) -> Column:
+    """The unit of time (hour, minute, ...) that a visit lies in."""
+    return F.date_trunc(unit, "action_time")
+
+
+def visits_with_neighbours(visits: DataFrame, unit: str = PART_OF_TIME) -> DataFrame:
     """Visits with prev_page and next_page of the same session (NULL at the ends)."""
-    return neighbours(visits, ["session_id"], list(ORDER), "page_id",
-                      prev_name="prev_page", next_name="next_page",
-                      max_group_rows=max_group_rows)
+    return neighbours(visits, ["session_id"], list(ORDER), "page_id", part_of_time(unit),
+                      prev_name="prev_page", next_name="next_page")
 
 
-def page_transitions(visits: DataFrame,
-                     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+def page_transitions(visits: DataFrame, unit: str = PART_OF_TIME,
                      keys: tuple[str, ...] = ("session_id",)) -> DataFrame:
     """Adjacent page pairs of every session: (session_id, seq, action_time, src, dst).
 
     A session of v visits gives v - 1 rows; self-pairs stay. seq and
-    action_time are those of the earlier visit. Large sessions are cut into
-    ordered segments so no task holds a whole crawler session.
+    action_time are those of the earlier visit.
     """
-    pairs = neighbours(visits, list(keys), list(ORDER), "page_id",
-                       prev_name=None, next_name="dst", max_group_rows=max_group_rows)
+    pairs = neighbours(visits, list(keys), list(ORDER), "page_id", part_of_time(unit),
+                       prev_name=None, next_name="dst")
     extra = [k for k in keys if k != "session_id"]
     return (pairs.where(F.col("dst").isNotNull())
             .select(*extra, "session_id", "seq", "action_time",
@@ -74,35 +76,23 @@ def transition_rates(counts: DataFrame) -> DataFrame:
                     rounded_percent("n", "departures").alias("pct")))
 
 
-def session_paths(visits: DataFrame,
-                  max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def session_paths(visits: DataFrame, unit: str = PART_OF_TIME) -> DataFrame:
     """Each session's pages as one ordered list, with size and time span.
 
-    Large sessions get their lists built per ordered segment first and then
-    concatenated in segment order, so sorting never needs a whole large
-    session in one task. The result row of a very large session is itself
-    large.
+    Lists are sorted within each part of time and then joined in order, so no
+    task sorts a whole large session. The result row of a very large session is
+    itself large.
     """
-    seg, any_hot = segment_hot_groups(visits, ["session_id"], list(ORDER), max_group_rows,
-                                      DEFAULT_MAX_HOT_GROUPS, DEFAULT_MAX_SEGMENTS)
     entry = F.struct(*ORDER, "page_id")
-    if not any_hot:
-        return (visits.groupBy("session_id")
-                .agg(F.array_sort(F.collect_list(entry)).alias("_v"),
-                     F.count(F.lit(1)).alias("visits"),
-                     F.min("action_time").alias("first_time"),
-                     F.max("action_time").alias("last_time"))
-                .select("session_id", F.transform("_v", lambda x: x["page_id"]).alias("pages"),
-                        "visits", "first_time", "last_time"))
-    parts = (seg.groupBy("session_id", SEGMENT)
+    parts = (visits.groupBy("session_id", part_of_time(unit).alias(PART))
              .agg(F.array_sort(F.collect_list(entry)).alias("_v"),
                   F.count(F.lit(1)).alias("_n"),
                   F.min("action_time").alias("_first"),
                   F.max("action_time").alias("_last")))
-    parts = parts.select("session_id", SEGMENT, "_n", "_first", "_last",
+    parts = parts.select("session_id", PART, "_n", "_first", "_last",
                          F.transform("_v", lambda x: x["page_id"]).alias("_pages"))
     return (parts.groupBy("session_id")
-            .agg(F.array_sort(F.collect_list(F.struct(SEGMENT, "_pages"))).alias("_p"),
+            .agg(F.array_sort(F.collect_list(F.struct(PART, "_pages"))).alias("_p"),
                  F.sum("_n").cast("long").alias("visits"),
                  F.min("_first").alias("first_time"),
                  F.max("_last").alias("last_time"))

@@ -40,8 +40,8 @@ LOG_FIELDS = [f.name for f in LOG_SCHEMA.fields]
 # Reject reasons, in the order they are tested.
 REASONS = ["blank", "too_few_fields", "no_session", "no_page", "bad_time"]
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -63,7 +63,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name
     then type them. Keeping the split in its own column stops it from being
     recomputed for every field.
     """
-    body = F.regexp_replace(F.col(line), "\r$", "")
+    body = F.regexp_replace(F.col(line), r"\r\z", "")
     split = lines.select(*keep, body.alias("_body"))
     split = split.select(*keep, "_body", F.split("_body", "\t", -1).alias("_parts"))
     split = split.select(*keep, "_body", F.size("_parts").alias("_n"),

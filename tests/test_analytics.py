@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import deque
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators import graph, sketches
 from clicktrail.operators import sessions as sops
 from clicktrail.plans import inputs, sessions
-from clicktrail.operators.models import area_under_roc
+from clicktrail.operators.models import area_under_roc, next_page_model, pay_propensity_model
 from tests.conftest import data_dir
 
 
@@ -83,9 +84,36 @@ def test_next_page_model_beats_the_most_common_page(spark):
     assert accuracy > common / scored.count()
 
 
-def test_pay_model_ranks_better_than_chance(spark):
-    scored = sessions.pay_propensity_model(spark, data_dir("sf0.01"))
-    assert area_under_roc(scored) > 0.55
+@pytest.mark.parametrize("decided, low, high", [(True, 0.9, 1.0), (False, 0.4, 0.6)])
+def test_pay_model_learns_only_what_early_actions_tell(spark, decided, low, high):
+    # Made-up sessions of two to nine actions; either the first action decides how they end or chance does.
+    size = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(8)) + 2
+    ordered = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(2)) == 0
+    pays = ordered if decided else F.pmod(F.xxhash64("id", F.lit(3)), F.lit(2)) == 0
+    actions = (spark.range(4000).select("id", size.alias("size"), ordered.alias("ordered"), pays.alias("pays"))
+               .withColumn("seq", F.explode(F.sequence(F.lit(1), "size")))
+               .select(F.col("id").cast("string").alias("session_id"), F.lit("1").alias("page_id"), "seq",
+                       F.timestamp_seconds("seq").cast("timestamp_ntz").alias("action_time"),
+                       F.when(F.col("seq") == F.col("size"), F.when(F.col("pays"), "pay").otherwise("click"))
+                       .when((F.col("seq") == 1) & F.col("ordered"), "order").otherwise("search")
+                       .alias("click_category_id")))
+    assert low <= area_under_roc(pay_propensity_model(actions)) <= high
+
+
+def test_next_pages_never_seen_in_training_are_scored(spark):
+    actions = (spark.range(400).select(F.col("id").cast("string").alias("session_id"))
+               .withColumn("seq", F.explode(F.array(F.lit(1), F.lit(2))))
+               .withColumn("page_id", F.concat(F.lit("p"), F.col("session_id"), F.lit("-"), F.col("seq")))
+               .withColumn("action_time", F.timestamp_seconds("seq").cast("timestamp_ntz"))
+               .withColumn("click_category_id", F.lit("click")))
+    scored = next_page_model(actions)
+    assert scored.count() == 400 and scored.where("held_out").count() > 0
+
+
+def test_hops_along_a_long_chain_and_from_an_unlinked_page(spark):
+    chain = spark.createDataFrame([(str(i), str(i + 1), 1) for i in range(12)], "src string, dst string, n long")
+    assert {r.page_id: r.hops for r in graph.hops_from(chain, "0").collect()} == {str(i): i for i in range(13)}
+    assert [tuple(r) for r in graph.hops_from(chain, "elsewhere").collect()] == [("elsewhere", 0)]
 
 
 def test_users_per_area_within_five_percent(spark):

@@ -35,10 +35,10 @@ def test_hot_products_aggregates_before_joining(spark):
     assert join_at >= 0 and pre_agg > join_at  # printed below the joins
 
 
-def test_large_sessions_are_range_segmented(spark):
+def test_sessions_are_paired_in_parts_that_rows_decide(spark):
     from clicktrail.operators import sessions as sops
     from clicktrail.plans import inputs
     visits = sops.page_visits(inputs.actions(spark, data_dir("sf0.01")))
-    plan = _plan(sops.page_transitions(visits, max_group_rows=1000))
-    assert "rangepartitioning(session_id" in plan
-    assert "SPARK_PARTITION_ID" in plan
+    plan = _plan(sops.page_transitions(visits))
+    assert "hashpartitioning(session_id" in plan and "_part" in plan
+    assert "rangepartitioning" not in plan and "SPARK_PARTITION_ID" not in plan
