@@ -122,7 +122,7 @@ def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         while differences and spare < 64:
             n = base + spare
             bare = n * _CELLS * math.exp(-low * (_CELLS - 1) / _CELLS / n)
-            if bare < 1e-3 or spare >= bare + 3 * math.sqrt(bare):
+            if bare < 1e-3 or spare >= bare + 2 * math.sqrt(bare):
                 break
             spare += 1
         parts.append(base + spare if differences else 0)
