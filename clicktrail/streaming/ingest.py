@@ -3,9 +3,9 @@
 New log files are picked up as they land in the source folder. Each
 micro-batch is parsed with the same rules as the batch scan; accepted rows go
 to the action table and rejected lines, with their reason, to the
-quarantine. Both are written per batch id, so a replayed batch after a crash
-overwrites its own output instead of adding it twice, and the checkpoint
-records which files were consumed, so a restart picks up where it stopped.
+quarantine. Both count one finished attempt per batch id, so a batch replayed
+after a crash is not added twice, and the checkpoint records which files were
+consumed, so a restart picks up where it stopped.
 """
 
 from __future__ import annotations

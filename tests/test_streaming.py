@@ -7,9 +7,12 @@ import os
 import tempfile
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from clicktrail.operators import sessions as sops
 from clicktrail.sources.action_log import scan_action_log
-from clicktrail.streaming import ingest, running
+from clicktrail.streaming import common, ingest, running
 
 
 def _stage(spark, frames, folder, start):
@@ -151,3 +154,57 @@ def test_lateness_limit_drops_rows_behind_the_watermark(spark):
     # 10:15 click, arriving two batches after 13:00 moved the watermark to
     # 11:00, is dropped; the 13:00 and 14:00 windows are still open at the end.
     assert got == [("A", dt.datetime(2024, 1, 1, 10), 2)]
+
+
+def _stopping_once(monkeypatch, name):
+    """Let the first attempt at the output ``name`` stop after its rows are written."""
+    finish, stopped = common._finish, []
+
+    def stop_first(spark, finished, attempt):
+        if f"/{name}/" in finished and not stopped:
+            stopped.append(attempt)
+            raise RuntimeError("stopped between the rows and the end of the batch")
+        finish(spark, finished, attempt)
+    monkeypatch.setattr(common, "_finish", stop_first)
+
+
+def test_half_written_batch_is_ingested_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="clicktrail-replay-")
+    good = "\t".join(["2024-01-01", "1", "s", "3", "2024-01-01 09:00:00"])
+    # Log lines made up for this test.
+    lines = spark.createDataFrame([(i, "a.log", good) for i in range(10)] + [(10, "a.log", "")],
+                                  ingest.LINE_SCHEMA)
+    _stage(spark, [lines], f"{root}/source", 0)
+
+    def run():
+        ingest.start_ingest(ingest.log_line_stream(spark, f"{root}/source/*", 1), f"{root}/table",
+                            f"{root}/quarantine", f"{root}/ckpt").awaitTermination()
+    _stopping_once(monkeypatch, "table")
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert ingest.ingested_rows(spark, f"{root}/table").count() == 10
+    assert ingest.quarantined_rows(spark, f"{root}/quarantine").count() == 1
+
+
+@pytest.mark.parametrize("output", ["deltas", "visits"])
+def test_half_written_batch_counts_once(spark, monkeypatch, output):
+    root = tempfile.mkdtemp(prefix="clicktrail-replay-")
+
+    def row(seq, page, minute):
+        t = dt.datetime(2024, 1, 1, 9, minute)
+        return (seq, t.date(), 1, "s", page, t, None, "click", None, None, None, None, None, None)
+    frames = [spark.createDataFrame(rows, running.ACTION_SCHEMA)
+              for rows in ([row(0, "1", 0), row(1, "3", 10)], [row(2, "2", 5)])]
+    _stage(spark, frames, f"{root}/source", 0)
+
+    def run():
+        running.start_transition_counts(running.action_stream(spark, f"{root}/source/*", 1),
+                                        f"{root}/state", f"{root}/ckpt").awaitTermination()
+    _stopping_once(monkeypatch, output)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    got = {(r.src, r.dst): r.n for r in running.running_transition_counts(
+        spark, f"{root}/state").collect()}
+    assert got == {("1", "2"): 1, ("2", "3"): 1}
