@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.labels import DEFAULT_TIERS, area_level, seller_type
+from clicktrail.functions.numbers import parse_bigint
 from clicktrail.operators.ordered import ordered_row_number
 
 REPORT_COLUMNS = ["area_level", "area_name", "product_name", "click_num",
@@ -194,28 +195,15 @@ def product_action_counts(actions: DataFrame) -> DataFrame:
     Order and pay columns hold comma-separated ids; each element is trimmed
     and read as an integer, unreadable elements are ignored.
     """
-    from clicktrail.functions.numbers import parse_bigint
-
-    def listed(column: str, kind: str) -> DataFrame:
-        ids = (actions.where(F.col(column).isNotNull())
-               .select(F.explode(F.split(column, ",", -1)).alias("_id"))
-               .select(parse_bigint(F.trim("_id")).alias("product_id"))
-               .where(F.col("product_id").isNotNull()))
-        return ids.groupBy("product_id").agg(F.count(F.lit(1)).alias(kind))
-
-    clicks = (actions.where(F.col("click_product_id").isNotNull())
-              .groupBy(F.col("click_product_id").alias("product_id"))
-              .agg(F.count(F.lit(1)).alias("clicks")))
-    parts = [clicks.select("product_id", "clicks", F.lit(0).cast("long").alias("orders"),
-                           F.lit(0).cast("long").alias("pays")),
-             listed("order_product_ids", "orders").select(
-                 "product_id", F.lit(0).cast("long").alias("clicks"), "orders",
-                 F.lit(0).cast("long").alias("pays")),
-             listed("pay_product_ids", "pays").select(
-                 "product_id", F.lit(0).cast("long").alias("clicks"),
-                 F.lit(0).cast("long").alias("orders"), "pays")]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.groupBy("product_id").agg(
-        F.sum("clicks").cast("long").alias("clicks"),
-        F.sum("orders").cast("long").alias("orders"),
-        F.sum("pays").cast("long").alias("pays"))
+    def listed(column: str, kind: str) -> Column:
+        return F.transform(F.coalesce(F.split(column, ",", -1), F.array().cast("array<string>")),
+                           lambda x: F.struct(parse_bigint(F.trim(x)).alias("product_id"),
+                                              F.lit(kind).alias("kind")))
+
+    clicked = F.array(F.struct(F.col("click_product_id").alias("product_id"),
+                               F.lit("click").alias("kind")))
+    return (actions.select(F.inline(F.concat(clicked, listed("order_product_ids", "order"),
+                                             listed("pay_product_ids", "pay"))))
+            .where(F.col("product_id").isNotNull()).groupBy("product_id")
+            .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}s")
+                   for kind in ("click", "order", "pay")]))

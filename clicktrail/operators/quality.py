@@ -69,23 +69,30 @@ def fold_ascii_keyword(keyword):
     return F.when(folded != "", folded)
 
 
+def fold_keywords(df: DataFrame) -> DataFrame:
+    """``df`` with ``keyword``, its folded search_keyword, without rows where that is empty.
+
+    Pure-ASCII keywords are folded with built-in functions; only the others,
+    which may need Unicode normalisation, go to the pandas function.
+    """
+    ascii_only = F.col("search_keyword").rlike("^[\\x00-\\x7f]*\\z")
+    return (df.where(ascii_only)
+            .withColumn("keyword", fold_ascii_keyword(F.col("search_keyword")))
+            .unionByName(df.where(~ascii_only)
+                         .withColumn("keyword", keyword_folder()("search_keyword")))
+            .where(F.col("keyword").isNotNull()))
+
+
 def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     """The k most searched folded keywords with searches and distinct sessions.
 
     Rows are first reduced to distinct (raw keyword, session) pairs with a
-    count. Pure-ASCII keywords are folded with built-in functions; only the
-    others, which may need Unicode normalisation, go to the pandas function.
+    count, then folded.
     """
     pairs = (actions.where(F.col("search_keyword").isNotNull())
              .groupBy("search_keyword", "session_id")
              .agg(F.count(F.lit(1)).alias("_rows")))
-    ascii_only = F.col("search_keyword").rlike("^[\\x00-\\x7f]*\\z")
-    folded = (pairs.where(ascii_only)
-              .withColumn("keyword", fold_ascii_keyword(F.col("search_keyword")))
-              .unionByName(pairs.where(~ascii_only)
-                           .withColumn("keyword", keyword_folder()("search_keyword")))
-              .where(F.col("keyword").isNotNull()))
-    per_keyword = (folded.groupBy("keyword")
+    per_keyword = (fold_keywords(pairs).groupBy("keyword")
                    .agg(F.sum("_rows").cast("long").alias("searches"),
                         F.count_distinct("session_id").alias("sessions")))
     top = per_keyword.orderBy(F.col("searches").desc(), F.col("keyword").asc()).limit(k)

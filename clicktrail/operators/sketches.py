@@ -26,19 +26,16 @@ def approx_users_per_area(actions: DataFrame, areas: DataFrame, products: DataFr
                           lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users clicking listed products in each area.
 
-    Users are sketched per (city, product) first; the sketches, not the
-    user ids, travel through the dimension joins and are merged per area.
+    Clicks meet the two small dimensions first, so there is one sketch per area
+    and task instead of one for every product.
     """
-    per_pair = (actions.where(F.col("city_id").isNotNull()
-                              & F.col("click_product_id").isNotNull()
-                              & F.col("user_id").isNotNull())
-                .groupBy("city_id", "click_product_id")
-                .agg(F.hll_sketch_agg("user_id", lg_k).alias("_users")))
-    listed = products.select("product_id").distinct()
-    joined = (per_pair.join(areas.select("city_id", "area_name"), "city_id")
-              .join(listed, F.col("click_product_id") == F.col("product_id"), "left_semi"))
-    return (joined.groupBy("area_name")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("_users")).cast("long").alias("users")))
+    listed = products.select(F.col("product_id").alias("click_product_id")).distinct()
+    clicks = (actions.where(F.col("user_id").isNotNull())
+              .select("user_id", "city_id", "click_product_id")
+              .join(listed, "click_product_id", "left_semi")
+              .join(areas.select("city_id", "area_name").distinct(), "city_id"))
+    return (clicks.groupBy("area_name")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("users")))
 
 
 def session_length_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFrame:
