@@ -145,6 +145,8 @@ def mean_by_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _identify(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     languages = np.array([*model.languages, UNKNOWN], object)
+    # Scores of one language each; the last entry is for bytes where no n-gram starts.
+    tables = np.pad(model.scores, ((0, 1), (0, 0))).T.copy()
     for piece, data, bounds in chunks(batches):
         n = len(bounds) - 1
         letters = mean_by_row(_ASCII_LETTER[data].astype(np.float32), bounds) > 0
@@ -152,16 +154,16 @@ def _identify(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterat
             letters[row] = any(map(str.isalpha, data[bounds[row]:bounds[row + 1]].tobytes().decode()))
         best, score = np.full(n, len(model.languages)), np.zeros(n)
         if model.languages and letters.any():
-            total = np.zeros((n, len(model.languages)))
+            grams = []
             for order in ORDERS:
                 buckets = np.full(len(data), -1, np.int32)
                 found = _buckets(data, order)
                 buckets[:len(found)] = found
                 for k in range(1, order):  # n-grams that reach into the next text
                     buckets[bounds[1:][bounds[1:] >= k] - k] = -1
-                values = model.scores[buckets]
-                values[buckets < 0] = 0
-                total += mean_by_row(values, bounds)
+                grams.append(buckets)
+            total = np.stack([mean_by_row(sum(table[buckets] for buckets in grams), bounds)
+                              for table in tables], 1)
             sure = _softmax(total / len(ORDERS))
             best = np.where(letters, sure.argmax(1), best)
             score = np.where(letters, sure.max(1), 0.0)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import scratch_path
 
-CHUNK_BYTES = 1 << 20
+# Small enough for the arrays of a chunk, some times its size each, to stay in the cache.
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 62, 256, dtype=np.uint64)
