@@ -79,6 +79,28 @@ def unpaid_orders(actions: DataFrame) -> DataFrame:
             .select("user_id", "product_id", F.col("ordered.action_time").alias("ordered_at")))
 
 
+def bought_together(actions: DataFrame) -> DataFrame:
+    """Products paid for in the same session: (product_a, product_b, baskets, lift).
+
+    A basket is the set of products that a session pays for. ``baskets`` hold
+    both products; ``lift`` is how many times more that is than if they were
+    bought independently.
+    """
+    product = F.explode(F.split("pay_product_ids", ",", -1))
+    paid = checkpointed(actions.where("session_id <> ''").select("session_id", product.alias("id"))
+                        .select("session_id", parse_bigint(F.trim("id")).alias("product"))
+                        .where("product is not null").distinct())
+    other = paid.select("session_id", F.col("product").alias("product_b"))
+    pairs = (paid.withColumnRenamed("product", "product_a").join(other, "session_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("baskets")))
+    sizes = paid.groupBy("product").agg(F.count("*").alias("n"))
+    everything = paid.select("session_id").distinct().count()
+    return (pairs.join(sizes.toDF("product_a", "_a"), "product_a").join(sizes.toDF("product_b", "_b"), "product_b")
+            .select("product_a", "product_b", "baskets",
+                    (F.col("baskets") * F.lit(everything) / (F.col("_a") * F.col("_b"))).alias("lift")))
+
+
 def search_payments(actions: DataFrame) -> DataFrame:
     """Payments credited to the last search before them in their session.
 

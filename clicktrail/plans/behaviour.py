@@ -25,6 +25,11 @@ def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unpaid_orders(inputs.actions(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that sessions pay for together, with their lift."""
+    return ops.bought_together(inputs.actions(spark, folder))
+
+
 def search_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per keyword, and the payments that follow them."""
     return ops.search_payments(inputs.actions(spark, folder))

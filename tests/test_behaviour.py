@@ -55,6 +55,13 @@ def test_only_orders_after_the_last_payment_are_unpaid(spark):
     assert rows(behaviour.unpaid_orders(df)) == [(1, 5, minute(1)), (1, 7, minute(0))]
 
 
+def test_products_bought_together(spark):
+    df = actions(spark, (0, {"pay_product_ids": "5, 6,x,,5"}), (None, {"pay_product_ids": "7"}),
+                 (1, {"session_id": "t", "pay_product_ids": "6,5"}), (1, {"session_id": "u", "pay_product_ids": "+6"}),
+                 (2, {"session_id": None, "pay_product_ids": "5,7"}), (2, {"session_id": "", "pay_product_ids": "5,7"}))
+    assert rows(behaviour.bought_together(df)) == [(5, 6, 2, 1.0), (5, 7, 1, 1.5), (6, 7, 1, 1.0)]
+
+
 def test_payments_go_to_the_search_before_them(spark):
     pay = {"click_category_id": "pay"}
     df = actions(spark, (0, pay), (1, {"search_keyword": " Hot  TEA"}), (2, {"search_keyword": "  "}),
@@ -92,6 +99,6 @@ def test_product_actions_are_counted_by_kind(spark):
 
 def test_nothing_comes_from_nothing(spark):
     df = actions(spark, (None, {}))
-    for report in (behaviour.idle_sessions, behaviour.user_retention, behaviour.unpaid_orders,
+    for report in (behaviour.idle_sessions, behaviour.user_retention, behaviour.unpaid_orders, behaviour.bought_together,
                    behaviour.search_payments):
         assert rows(report(df)) == []
