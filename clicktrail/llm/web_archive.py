@@ -31,8 +31,9 @@ def base32_sha1(data: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write one record per page to WARC files below the new folder ``path``.
 
-    ``pages`` needs page_id (unique, never null), url and html; a null html is
-    an empty payload, a null url leaves the field out. Of pages with equal
+    ``pages`` needs page_id (unique or null), url and html; a null html is an
+    empty payload, a null url leaves the field out, a page without page_id is a
+    response with a random record id. Of other pages with equal
     payloads of at least ``min_revisit_bytes`` bytes, the one with the smallest
     page_id is a response and the others are revisits of it without the payload.
     """
@@ -50,7 +51,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     url = F.regexp_replace("url", "[\r\n]", "")
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{_PAGE}"), F.col("page_id"), F.lit(">"),
+        F.lit("\r\nWARC-Record-ID: <"),
+        F.coalesce(F.concat(F.lit(_PAGE), "page_id"), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))), F.lit(">"),
         F.when(again, F.concat(
             F.lit(f"\r\nWARC-Refers-To: <{_PAGE}"), F.col("first_id"),
             F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/"

@@ -62,6 +62,16 @@ def test_small_payloads_are_never_revisits(spark):
         "response", "response", "response", "revisit"]
 
 
+def test_pages_without_id_are_records_too(spark):
+    pages = [(1, "a"), (None, "b"), (None, "b"), (2, "c"), (None, None), (3, "b")]
+    path = scratch_path(spark, "archive")
+    write_archives(spark.createDataFrame([(k, None, v) for k, v in pages],
+                                         "page_id long, url string, html string").coalesce(1), path)
+    rows = read_archives(spark, path, payloads=True).collect()
+    assert sorted(bytes(r.payload).decode() for r in rows) == ["", "a", "b", "b", "b", "c"]
+    assert len({r.record_id for r in rows}) == 6
+
+
 def test_no_pages(spark):
     path = scratch_path(spark, "archive")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
