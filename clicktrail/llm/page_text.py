@@ -94,6 +94,8 @@ def parse_page(html: str) -> Page:
         tags.append(tag)
         parents.append(open_[-1])
         attributes.append(found[3])
+        if tag == "svg" and found[3].endswith("/"):
+            continue
         if tag in RAW:
             close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
             at = close.end() if close else end

@@ -16,7 +16,7 @@ from clicktrail.llm.language import fit_language_model, identify_language
 from clicktrail.llm.mixing import mix_sources
 from clicktrail.llm.nearest_vectors import nearest_vectors
 from clicktrail.llm.page_samples import labelled_pages
-from clicktrail.llm.page_text import extract_text, fit_page_model
+from clicktrail.llm.page_text import extract_text, fit_page_model, parse_page
 from clicktrail.llm.quality import fit_quality_model, score_quality
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 
@@ -129,6 +129,11 @@ def test_main_text_of_a_page(spark):
     assert rows[2] == rows[3] == ""
 
 
+def test_an_empty_icon_hides_nothing():
+    page = parse_page("<p><svg class='i'/>Before<svg><path/>no</svg> after</p>")
+    assert "".join(text for _, text in page.texts) == "Before after"
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     chance = np.random.default_rng(0)
     data = chance.normal(size=(3000, 16)).round(3)
