@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.llm.text import NOT_ALPHANUMERIC, chunks
+from clicktrail.llm.text import NOT_ALPHANUMERIC, chunks, stored
 
 AUTOMATON_BYTES = 2 << 20
 _FOLD = bytes(0x20 if b in NOT_ALPHANUMERIC else b for b in range(256)).lower()
@@ -34,7 +34,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                        percent: int = 5) -> DataFrame:
     """``docs`` with the words that occur in benchmark items.
 
-    ``docs`` needs doc_id (unique) and text, ``benchmark`` item_id and text.
+    ``docs`` needs text, ``benchmark`` item_id and text.
     Words are runs of ASCII letters and digits and of all characters beyond
     ASCII, A-Z as a-z. A word is hit when it lies in an occurrence of ``window``
     consecutive words of an item, or of all words of a shorter item; items
@@ -45,30 +45,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     make up at least ``percent`` of all.
 
     Item texts of up to AUTOMATON_BYTES go into one automaton, which every
-    task holds; a larger benchmark takes one scan for each such part.
+    task holds; a larger benchmark takes one scan for each such part, of a copy
+    of ``docs`` whose rows are numbered.
     """
     added = [f.name for f in _FOUND] + ["contaminated"]
     docs = docs.drop(*added)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // AUTOMATON_BYTES) or 1
     part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    if parts > 1:
+        docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
     found = []
     for number in range(parts):
         rows = benchmark.where("text is not null").where(part == number).select(
             F.col("item_id").cast("string"), "text").distinct().collect()
         items = tuple(sorted(((r[0], r[1]) for r in rows), key=str))
-        columns = docs if parts == 1 else docs.select("doc_id", "text")
+        columns = docs if parts == 1 else docs.select("_row", "text")
         found.append(columns.mapInArrow(partial(_scan, items=items, window=window),
                                         T.StructType([*columns.schema.fields, *_FOUND.fields])))
     result = found[0]
     if parts > 1:
         for more in found[1:]:
             result = result.unionByName(more)
-        result = docs.join(result.groupBy("doc_id").agg(
+        result = docs.join(result.groupBy("_row").agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")),
-            "doc_id")
+            "_row").drop("_row")
     hit = F.size("hits")
     return result.withColumn("contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words")))
 

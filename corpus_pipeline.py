@@ -1,6 +1,8 @@
 """Preparation of a training corpus from a folder's documents, in five stages.
 
-Each stage reads what the one before wrote and works on all of it.
+Each stage reads what the one before wrote and works on all of it. The first one
+numbers the rows in the order of doc_id, which may repeat or be null; later ones
+tell rows apart by that number.
 """
 
 from __future__ import annotations
@@ -19,19 +21,24 @@ from clicktrail.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that ``lang`` names."""
-    return identify_language(docs, fit_language_model(docs)).where("lang_accepted").select(docs.columns)
+    """Documents in one of the languages that ``lang`` names, with row_id."""
+    at = F.monotonically_increasing_id()
+    ordered = docs.withColumn("row_id", at).repartitionByRange("doc_id", "row_id").sortWithinPartitions("doc_id", "row_id")
+    numbered = ordered.withColumn("row_id", at)
+    return identify_language(numbered, fit_language_model(docs)).where("lang_accepted").select(numbered.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(joinable(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    groups = similar_documents(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(joinable(copies, "copies"), "row_id", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stood before; those with nothing left go."""
-    found = remove_repeated_passages(docs)
+    by_row = docs.withColumnsRenamed({"doc_id": "_doc_id", "row_id": "doc_id"})
+    found = remove_repeated_passages(by_row).withColumnsRenamed({"doc_id": "row_id", "_doc_id": "doc_id"})
     emptied = (F.size("removed") > 0) & (F.trim("text") == "")
     return found.where(~F.coalesce(emptied, F.lit(False))).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -45,7 +52,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix takes, with the words to take of each."""
-    return mix_sources(docs).where("taken > 0 or size = 0")
+    return mix_sources(docs).where("taken > 0 or size = 0").drop("row_id")
 
 
 STAGES = [

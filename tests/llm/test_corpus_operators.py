@@ -93,6 +93,18 @@ def test_contamination_equals_brute_force(spark, monkeypatch, part_bytes):
         assert all(split(text[h.start:h.end]) == [own[h.word]] for h in row.hits)
 
 
+@pytest.mark.parametrize("part_bytes", [2 << 20, 100])
+def test_contamination_of_rows_with_repeated_and_null_ids(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(contamination, "AUTOMATON_BYTES", part_bytes)
+    chance = random.Random(5)
+    items = [(i, words(chance, "aa", 20)) for i in range(4)]
+    docs = [(1, items[0][1]), (1, "clean"), (None, items[1][1]), (None, "clean too"), (2, "x"), (2, "x")]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(r.text for r in found) == sorted(text for _, text in docs)
+    assert {r.text for r in found if r.contaminated} == {items[0][1], items[1][1]}
+
+
 def test_language_of_held_out_texts(spark):
     chance = random.Random(1)
     docs = spark.createDataFrame([(i, words(chance, lang, chance.choice([5, 50, 500])), lang)
