@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from clicktrail.llm.text import stored
 
 _VECTOR = "id long, others array<long>, vector array<double>"
+# Cosines that are equal to so many digits are ties.
+_DIGITS = 12
+_ROUNDING = 1e-11
 
 
 class Forest(NamedTuple):
@@ -84,7 +87,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int
     found = asked.groupBy("leaf", "block").cogroup(places.groupBy("leaf", "block")).applyInArrow(
         lambda queries, others: _compare(queries, others, k),
         "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", _DIGITS)), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -182,14 +185,15 @@ def _compare(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
         return none
     q, v = (_matrix(t["vector"].combine_chunks(), t.num_rows) for t in (queries, others))
     ids, names = queries["id"].to_numpy(), others["others"].to_pylist()
-    most, out = min(len(v), k + 4), []
+    most, out = min(len(v), k + 1), []
     for low in range(0, len(q), 256):
         near = _unit(q[low:low + 256]) @ _unit(v).T
-        best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-        for i, columns in enumerate(best, low):
+        least = -np.partition(-near, most - 1, axis=1)[:, most - 1:most]
+        for i, own in enumerate(near >= least - _ROUNDING, low):
+            columns = np.flatnonzero(own)
             a, b = q[i], v[columns]
             score = (b * a).sum(1) / (np.sqrt((b * b).sum(1)) * np.sqrt((a * a).sum()))
-            found = [(-s, n) for s, c in zip(score.tolist(), columns.tolist())
+            found = [(-round(s, _DIGITS), n, s) for s, c in zip(score.tolist(), columns.tolist())
                      for n in names[c] if n != ids[i]]
-            out += [(int(ids[i]), n, -s) for s, n in sorted(found)[:k]]
+            out += [(int(ids[i]), n, s) for _, n, s in sorted(found)[:k]]
     return pa.table(dict(zip(none.schema.names, zip(*out)))).cast(none.schema) if out else none

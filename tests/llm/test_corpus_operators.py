@@ -165,6 +165,12 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert np.mean(hits) / 5 > 0.9
 
 
+def test_ties_between_many_vectors_go_to_the_smallest_ids(spark):
+    rows = [(i, [float(i + 1), 2.0 * (i + 1), 3.0 * (i + 1)]) for i in reversed(range(200))]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 150)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [0, 1, 2, 3, 4]
+
+
 def test_chats_are_read_back(spark):
     chance = random.Random(3)
     marks = [{"user": "User: ", "assistant": "Assistant: "}, {"user": "### Human: ", "assistant": "### Bot: "}]
