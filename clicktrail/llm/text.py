@@ -105,15 +105,17 @@ def _power(direction: str, n: int) -> np.ndarray:
     return _powers[direction][:n]
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:
-    """Maximal runs of bytes that are no separators; no word crosses a row bound."""
+def find_words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray,
+               more_cuts: np.ndarray | None = None) -> Words:
+    """Maximal runs of bytes that are no separators; no word crosses a row bound or one of ``more_cuts``."""
     codes = table[data]
     inside = codes != 0
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()
     closes[:-1] &= ~inside[1:]
-    cuts = bounds[(bounds > 0) & (bounds < len(data))]
+    cuts = bounds if more_cuts is None else np.concatenate([bounds, more_cuts])
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
     opens[cuts] = inside[cuts]
     closes[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1

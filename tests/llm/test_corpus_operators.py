@@ -62,6 +62,28 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert texts[3][start:end].strip() == passage.upper() and rows[1].removed == []
 
 
+def test_repeated_runs_equal_brute_force(spark):
+    chance = random.Random(8)
+    pool = [words(chance, "aa", 60).split() for _ in range(4)]
+    texts = {}
+    for key in range(60):
+        out = []
+        for _ in range(chance.randint(1, 4)):
+            low = chance.randrange(50)
+            out += [*chance.choice(pool)[low:low + chance.randint(3, 40)], f"n{chance.randrange(10 ** 9)}"]
+        texts[key] = " ".join(out)
+    expected, seen = {}, {}
+    for key, text in texts.items():
+        own, gone = text.split(), set()
+        for i in range(len(own) - 7):
+            doc, place = seen.setdefault(tuple(own[i:i + 8]), (key, i))
+            if (doc, place) != (key, i):
+                gone |= set(range(max(i, place + 8) if doc == key else i, i + 8))
+        expected[key] = [w for i, w in enumerate(own) if i not in gone]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in remove_repeated_passages(docs, 8).collect()} == expected
+
+
 @pytest.mark.parametrize("part_bytes", [2 << 20, 300])
 def test_contamination_equals_brute_force(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(contamination, "AUTOMATON_BYTES", part_bytes)
