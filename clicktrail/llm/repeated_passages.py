@@ -1,6 +1,7 @@
-"""Removal of passages that repeat within and across documents.
+"""Removal of lines and passages that repeat within and across documents.
 
-Of equal runs of enough words, wherever they begin and end, the occurrence with the smallest (doc_id, position) stays and all later ones go.
+Of equal lines, and of equal runs of enough words wherever they begin and end,
+the occurrence with the smallest (doc_id, position) stays and all later ones go.
 Case, punctuation and white space do not count.
 
 A run of n words is looked at only if its anchor, the smallest hash among the
@@ -30,10 +31,11 @@ _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``docs`` without runs of ``min_words`` words or more that stood before.
+    """``docs`` without lines, and runs of ``min_words`` words or more, that stood before.
 
     ``docs`` needs doc_id (unique, never null) and text. Before means in a
-    document with a smaller doc_id or higher up in the same one. Where scripts put no spaces between words, each
+    document with a smaller doc_id or higher up in the same one. Lines without
+    letters and digits stay. Where scripts put no spaces between words, each
     ideograph or kana counts as a word, and so do about four letters of others.
 
     Returns all columns, with ``text`` shortened, and ``removed``: the (start,
@@ -132,17 +134,17 @@ def _shared_anchors(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _run_rows(batches: Iterable[pa.RecordBatch], size: int, shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """With 0 line_words, every run of ``size`` words whose anchor is shared."""
+    """Every line, and, with 0 line_words, every run of ``size`` words whose anchor is shared."""
     for piece, data, bounds in chunks(batches):
         words = _passage_words(data, bounds)
         line = np.cumsum(data == ord("\n"))[words.start]
         opens = np.ones(len(line), bool)
         opens[1:] = (line[1:] != line[:-1]) | (words.row[1:] != words.row[:-1])
-        lines = np.flatnonzero(opens)[:0]
+        lines = np.flatnonzero(opens)
         begin, anchor, _ = _anchors(words, size)
         bit = anchor >> np.uint64(64 - ANCHOR_BITS)
         begin = begin[shared[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
-        begin, end = np.concatenate([lines, begin]), np.concatenate([lines, begin + size])
+        begin, end = np.concatenate([lines, begin]), np.concatenate([np.append(lines, len(line))[1:], begin + size])
         row, is_line = words.row[begin], np.arange(len(begin)) < len(lines)
         digest = mix(sequence_sums(words.hash, begin, end) + is_line.astype(np.uint64))
         yield pa.RecordBatch.from_arrays(

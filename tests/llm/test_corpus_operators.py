@@ -62,6 +62,25 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert texts[3][start:end].strip() == passage.upper() and rows[1].removed == []
 
 
+def test_short_lines_and_passages_inside_sentences_repeat(spark):
+    chance = random.Random(6)
+    own = [words(chance, "bb", 30) for _ in range(8)]
+    part, han = words(chance, "aa", 40), "".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(60))
+    thai = "".join(chr(chance.randrange(0x0E01, 0x0E2F)) for _ in range(300))
+    texts = {1: f"{own[0]} {part} {own[1]}.\n- Read more\n- {own[2]}", 2: f"{own[3]} {part} {own[4]}.\n* read more!\n- New",
+             3: f"{own[5]}. Read more {own[6]}", 4: f"一{han}。", 5: f"二三{han}四", 6: f"ก{thai}", 7: f"{own[7]} {thai}",
+             8: "la " * 60, 9: "---\n---"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert rows[2].text == f"{own[3]} {own[4]}.\n- New"
+    assert rows[5].text == "二三四" and len(rows[7].text) < len(own[7]) + 20
+    assert rows[8].text.split() == ["la"] * 25
+    assert all(rows[k].text == texts[k] for k in (1, 3, 4, 6, 9))
+    for key, row in rows.items():
+        gone = {i for span in row.removed for i in range(span.start, span.end)}
+        assert row.text == "".join(c for i, c in enumerate(texts[key]) if i not in gone)
+
+
 def test_repeated_runs_equal_brute_force(spark):
     chance = random.Random(8)
     pool = [words(chance, "aa", 60).split() for _ in range(4)]
