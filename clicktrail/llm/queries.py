@@ -12,6 +12,7 @@ from clicktrail.llm.mixing import mix_sources
 from clicktrail.llm.nearest_vectors import nearest_vectors
 from clicktrail.llm.page_samples import labelled_pages
 from clicktrail.llm.page_text import extract_text, fit_page_model
+from clicktrail.llm.personal_data import find_personal_data
 from clicktrail.llm.quality import fit_quality_model, score_quality
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 from clicktrail.llm.similar_documents import similar_documents
@@ -93,3 +94,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, path).select(
         F.when(page_id != "", page_id).cast("long").alias("page_id"), "payload_bytes",
         "payload_digest", "record_type", F.when(refers_to != "", refers_to).cast("long").alias("refers_to"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail addresses, network addresses, card and phone numbers of each document, and other personal data."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    numbers = ("email", "ip", "card", "phone")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("personal", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in numbers],
+        F.sha2(written(of(*numbers)).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("personal")).alias("spans"))
