@@ -40,10 +40,10 @@ def _python_pairs(rows):
 
 @SETTINGS
 @given(rows=st.lists(visit, min_size=0, max_size=40), parts=st.integers(1, 5),
-       limit=st.sampled_from([2, 5, 1000]))
-def test_pair_counts_equal_a_python_count(spark, rows, parts, limit):
+       unit=st.sampled_from(["minute", "hour", "day"]))
+def test_pair_counts_equal_a_python_count(spark, rows, parts, unit):
     visits = sops.page_visits(_frame(spark, rows).repartition(parts))
-    counts = sops.transition_counts(sops.page_transitions(visits, max_group_rows=limit))
+    counts = sops.transition_counts(sops.page_transitions(visits, unit=unit))
     assert {(r.src, r.dst): r.n for r in counts.collect()} == _python_pairs(rows)
 
 
