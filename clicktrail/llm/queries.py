@@ -90,7 +90,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to web archives, as read back from them."""
     path = scratch_path(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), path)
-    page_id, refers_to = (F.regexp_extract(name, ":page:([0-9-]+)>$", 1) for name in ("record_id", "refers_to"))
+    page_id, refers_to = (F.regexp_extract(name, ":page:[A-Z2-7]+:([0-9-]+)>$", 1) for name in ("record_id", "refers_to"))
     return read_archives(spark, path).select(
         F.when(page_id != "", page_id).cast("long").alias("page_id"), "payload_bytes",
         "payload_digest", "record_type", F.when(refers_to != "", refers_to).cast("long").alias("refers_to"))

@@ -76,3 +76,23 @@ def test_no_pages(spark):
     path = scratch_path(spark, "archive")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_archives(spark, path).count() == 0
+
+
+def test_repeated_ids_keep_every_payload(spark):
+    pages = [(3, "known"), (5, "known"), (5, "new"), (5, "known"), (6, "new"), (7, "new"), (7, "new")]
+    path = scratch_path(spark, "archive")
+    write_archives(spark.createDataFrame([(k, None, v) for k, v in pages], "page_id long, url string, html string"), path)
+    rows = read_archives(spark, path, payloads=True).collect()
+    assert len(rows) == len(pages)
+    texts = {r.record_id: bytes(r.payload).decode() for r in rows if r.record_type == "response"}
+    found = [(int(r.record_id.rsplit(":")[-1][:-1]), texts[r.refers_to or r.record_id]) for r in rows]
+    assert sorted(found) == sorted(pages) and sorted(texts.values()) == ["known", "new"]
+
+
+def test_reads_version_1_0(spark, tmp_path):
+    record = "WARC/1.{}\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:fake:{}>\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    texts = ["old", "as WARC/1.0 or WARC/1.1 says", "last"]
+    (tmp_path / "old.warc").write_bytes("".join(record.format(k % 2, k, len(t), t) for k, t in enumerate(texts)).encode())
+    rows = read_archives(spark, str(tmp_path), payloads=True).orderBy("offset").collect()
+    assert [bytes(r.payload).decode() for r in rows] == texts
+    assert rows[0].header.startswith("WARC-Type: resource")
