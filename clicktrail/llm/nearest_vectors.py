@@ -39,8 +39,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int
                     block_rows: int = 20_000, seed: int = 0) -> DataFrame:
     """The ``k`` nearest vectors found for every row where ``is_query`` holds.
 
-    ``vectors`` needs vec_id (unique, never null) and embedding; other columns
-    may serve ``is_query``. Null and zero vectors, vectors with a null or
+    ``vectors`` needs vec_id and embedding; other columns may serve ``is_query``.
+    Repeated rows count once; of different vectors with the same vec_id, the
+    nearest counts. Rows without vec_id, null and zero vectors, vectors with a null or
     non-finite component, and those whose length is not the most frequent one
     take no part. A query is never its own neighbour.
 
@@ -56,7 +57,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int
     """
     proper = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull()
                                                   & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = (vectors.where(proper & F.exists("embedding", lambda x: x != 0))
+    rows = (vectors.where(F.col("vec_id").isNotNull() & proper & F.exists("embedding", lambda x: x != 0))
             .select("vec_id", is_query.alias("asks"),
                     F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("vector")))
     length = (rows.groupBy(F.size("vector").alias("length")).count()
@@ -65,9 +66,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int
         return vectors.sparkSession.createDataFrame(
             [], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == length.length)
-    rank = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    rank = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     index = stored(rows.withColumn("_rank", rank).where(F.col("_rank") <= k + 1)
-                   .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("others"))
+                   .groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("others"))
                    .select(F.col("others")[0].alias("id"), "others", "vector"), "vectors")
     count = index.count()
     share = min(1.0, sample_rows / count)
@@ -88,7 +89,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int
         lambda queries, others: _compare(queries, others, k),
         "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", _DIGITS)), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -195,5 +196,6 @@ def _compare(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
             score = (b * a).sum(1) / (np.sqrt((b * b).sum(1)) * np.sqrt((a * a).sum()))
             found = [(-round(s, _DIGITS), n, s) for s, c in zip(score.tolist(), columns.tolist())
                      for n in names[c] if n != ids[i]]
-            out += [(int(ids[i]), n, s) for _, n, s in sorted(found)[:k]]
+            best = {n: s for _, n, s in sorted(found, reverse=True)}
+            out += [(int(ids[i]), n, best[n]) for n in list(best)[:-k - 1:-1]]
     return pa.table(dict(zip(none.schema.names, zip(*out)))).cast(none.schema) if out else none

@@ -32,7 +32,11 @@ ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("table td th ul ol dl body html button".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A tag ends at the first > outside of quoted values; its fourth group is empty if there is none.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)
+    ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>?)""", re.S | re.X)
+# As deep as browsers nest elements; what lies deeper becomes part of the last one.
+_DEEPEST = 512
 _ATTRIBUTE = re.compile(r"""([a-zA-Z_:][-\w:.]*)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _NAME = re.compile(r"[a-z]+")
 
@@ -59,10 +63,19 @@ class PageModel(NamedTuple):
 
 
 def parse_page(html: str) -> Page:
-    """A forgiving parse: unclosed and misnested elements end where browsers end them."""
+    """A forgiving parse: unclosed and misnested elements end where browsers end them.
+
+    A tag that never closes ends the page.
+    """
     page = Page(["html"], [-1], [""], [], set())
     tags, parents, attributes, texts, breaks = page
     open_, at, end = [0], 0, len(html)
+    names = Counter()
+
+    def leave(depth: int) -> None:
+        names.subtract(tags[node] for node in open_[depth:])
+        del open_[depth:]
+
     while at < end:
         found = _TOKEN.search(html, at)
         if (stop := found.start() if found else end) > at:
@@ -72,21 +85,23 @@ def parse_page(html: str) -> Page:
         at, tag = found.end(), found[2]
         if not tag:
             continue
+        if not found[4]:
+            break
         tag = tag.lower()
         if tag not in INLINE:
             breaks.add(len(texts))
         elif tag == "br":
             texts.append((open_[-1], " "))
         if found[1]:
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if names[tag] else ():
                 if tags[open_[depth]] == tag:
-                    del open_[depth:]
+                    leave(depth)
                     break
             continue
         ends = ENDS_ITSELF.get(tag, () if tag in INLINE else {"p"})
-        for depth in range(len(open_) - 1, 0, -1):
+        for depth in range(len(open_) - 1, 0, -1) if any(names[name] for name in ends) else ():
             if (name := tags[open_[depth]]) in ends:
-                del open_[depth:]
+                leave(depth)
                 if tag != "tr":
                     break
             elif name in SCOPES:
@@ -97,10 +112,11 @@ def parse_page(html: str) -> Page:
         if tag == "svg" and found[3].endswith("/"):
             continue
         if tag in RAW:
-            close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+            close = re.compile(f"</{tag}[^>]*+>?", re.I).search(html, at)
             at = close.end() if close else end
-        elif tag not in VOID and not found[3].endswith("/"):
+        elif tag not in VOID and not found[3].endswith("/") and len(open_) < _DEEPEST:
             open_.append(len(tags) - 1)
+            names[tag] += 1
     return page
 
 

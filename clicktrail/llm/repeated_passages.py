@@ -33,8 +33,10 @@ _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """``docs`` without lines, and runs of ``min_words`` words or more, that stood before.
 
-    ``docs`` needs doc_id (unique, never null) and text. Before means in a
-    document with a smaller doc_id or higher up in the same one. Lines without
+    ``docs`` needs doc_id and text. Before means in a document with a smaller
+    doc_id or higher up in the same one. Rows with the same doc_id must have the
+    same text; they are copies of one document and all keep what it keeps. A
+    document without doc_id stands before all others and stays whole. Lines without
     letters and digits stay. Where scripts put no spaces between words, each
     ideograph or kana counts as a word, and so do about four letters of others.
 
@@ -57,9 +59,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     spared = F.when(F.col("line_words") == 0, spared).otherwise(0)
     is_line = F.col("line_words") > 0
     words = F.when(is_line, F.col("line_words")).otherwise(min_words)
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy(is_line, "place"))
+    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(is_line, "place"))
     passages = (again.select("doc_id", "place", "line_words", spared.alias("spared"))
-                .select("doc_id", is_line.alias("is_line"), (F.col("place") - row).alias("next_to"),
+                .select("doc_id", is_line.alias("is_line"), (F.col("place") - rank).alias("next_to"),
                         (F.col("place") + F.col("spared")).alias("low"), (F.col("place") + words).alias("high"))
                 .groupBy("doc_id", "is_line", "next_to").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                 .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high")))

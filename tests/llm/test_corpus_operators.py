@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from clicktrail.llm.language import fit_language_model, identify_language
 from clicktrail.llm.mixing import mix_sources
 from clicktrail.llm.nearest_vectors import nearest_vectors
 from clicktrail.llm.page_samples import labelled_pages
-from clicktrail.llm.page_text import extract_text, fit_page_model, parse_page
+from clicktrail.llm.page_text import extract_text, fit_page_model, main_text, parse_page
 from clicktrail.llm.quality import fit_quality_model, score_quality
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 
@@ -228,3 +229,36 @@ def test_chats_are_read_back(spark):
     assert np.mean([[tuple(t) for t in rows[i].turns] == turns for i, _, turns in chats[200:]]) > 0.95
     assert rows[-1].turns == rows[-2].turns == [] and rows[-1].chat == "" and len(rows[-3].turns) == 1
     assert rows[250].chat.startswith("<|im_start|>user\n") and rows[250].chat.endswith("\n<|im_end|>\n")
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b>", "<div>", "<p><table><div>", "<a b=\"", "<!", "<script </script", "<li>"])
+def test_broken_pages_take_time_in_proportion(part):
+    model = fit_page_model(labelled_pages())
+    began = time.process_time()
+    main_text("<p>Some text before.</p>" + part * (1_000_000 // len(part)), model)
+    assert time.process_time() - began < 20
+
+
+def test_unclosed_tag_ends_the_page_and_quotes_need_a_value():
+    assert [t for _, t in parse_page("<p don't>one</p> two <a href='x' three").texts] == ["one", " two "]
+    assert [t for _, t in parse_page("<p a = \"x > y\" b='>'>one<br/>two").texts] == ["one", " ", "two"]
+
+
+def test_repeated_rows_lose_only_what_stood_before(spark):
+    rows = [(0, "x one\ny two\ny three"), *[(1, "x one\nunique line\ny two\ny three")] * 2, (None, "y two"), (None, "y two")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text.strip()) for r in found), key=str) == [
+        (0, "x one\ny three"), (1, "unique line"), (1, "unique line"), (None, "y two"), (None, "y two")]
+
+
+def test_nearest_vectors_of_repeated_rows_and_ids(spark):
+    chance = np.random.default_rng(5)
+    vectors = [(i, v.tolist()) for i, v in enumerate(chance.normal(size=(60, 4)))]
+    schema = "vec_id long, embedding array<double>"
+    once, twice = (sorted(tuple(r) for r in nearest_vectors(
+        spark.createDataFrame(rows, schema), F.col("vec_id") % 10 == 0, probed=1.0).collect())
+        for rows in (vectors, vectors * 2 + [(None, [1.0, 2.0, 3.0, 4.0])]))
+    assert once == twice and len(once) == 30
+    other = [(1, (-np.array(vectors[0][1])).tolist())]
+    found = nearest_vectors(spark.createDataFrame(vectors[:8] + other, schema), F.col("vec_id") == 0, probed=1.0).collect()
+    assert len({r.vec_id for r in found}) == 5
