@@ -8,12 +8,13 @@ product or step, before anything is put in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import checkpointed
 from clicktrail.functions.numbers import parse_bigint, rounded_percent
 from clicktrail.operators.ordered import ordered_row_number
+from clicktrail.operators.orders import product_events
 from clicktrail.operators.quality import fold_keywords
 from clicktrail.operators.sessions import part_of_time
 
@@ -64,15 +65,8 @@ def user_retention(actions: DataFrame) -> DataFrame:
 
 def unpaid_orders(actions: DataFrame) -> DataFrame:
     """Products whose latest order a user has not paid since: (user_id, product_id, ordered_at)."""
-    def products(column: str, paid: bool) -> Column:
-        return F.transform(F.coalesce(F.split(column, ",", -1), F.array().cast("array<string>")),
-                           lambda x: F.struct(parse_bigint(F.trim(x)).alias("product_id"),
-                                              F.lit(paid).alias("paid")))
     at = F.struct("action_time", "seq")
-    latest = (actions.where("user_id is not null and action_time is not null")
-              .select("user_id", "action_time", "seq", F.inline(F.concat(
-                  products("order_product_ids", False), products("pay_product_ids", True))))
-              .where("product_id is not null").groupBy("user_id", "product_id")
+    latest = (product_events(actions).groupBy("user_id", "product_id")
               .agg(F.max(F.when(~F.col("paid"), at)).alias("ordered"),
                    F.max(F.when(F.col("paid"), at)).alias("paid")))
     return (latest.where("ordered is not null and (paid is null or ordered > paid)")

@@ -15,6 +15,21 @@ def action_type_counts(actions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def clean_actions(actions: DataFrame) -> DataFrame:
+    """Every delivered action once, with event_day and reason.
+
+    event_day is the day it happened (NULL without a time), ``date`` stays the log
+    day. ``reason`` says why an action is unusable: no_session, no_page or bad_time,
+    the first that applies; usable ones have NULL. Action types are lower-case
+    without spaces around them. Copies of an action (equal seq) are in one log day.
+    """
+    reason = (F.when(F.coalesce("session_id", F.lit("")) == "", "no_session")
+              .when(F.coalesce("page_id", F.lit("")) == "", "no_page")
+              .when(F.col("action_time").isNull(), "bad_time"))
+    return (actions.dropDuplicates(["seq"]).withColumn("click_category_id", F.trim(F.lower("click_category_id")))
+            .withColumns({"event_day": F.to_date("action_time"), "reason": reason}))
+
+
 def late_arrivals(actions: DataFrame) -> DataFrame:
     """Per log date: rows, rows about earlier days, rows without time, largest lag."""
     lag_days = F.datediff(F.col("date"), F.to_date("action_time"))

@@ -49,3 +49,26 @@ def session_length_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("_q")[1].cast("long").alias("p90"),
                     F.col("_q")[2].cast("long").alias("p99"),
                     F.coalesce("max_visits", F.lit(0)).cast("long").alias("max_visits")))
+
+
+def daily_users(actions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """A sketch of the users active on each day: (day, users).
+
+    Sketches of the same day can be merged, and merging one twice changes
+    nothing, so those of single log days can be stored beside each other.
+    """
+    return (actions.where("user_id is not null and action_time is not null")
+            .groupBy(F.to_date("action_time").alias("day")).agg(F.hll_sketch_agg("user_id", lg_k).alias("users")))
+
+
+def active_users(daily: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Estimated users active in the ``spans`` days up to each active day: (day, users_1, users_7, ...).
+
+    ``daily`` holds sketches as ``daily_users`` makes them, any number for each day.
+    """
+    days = daily.groupBy("day").agg(F.hll_union_agg("users").alias("users"))
+    ahead = days.select("users", "day", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("later"))
+    within = {n: F.hll_union_agg(F.when(F.col("later") < n, F.col("users"))) for n in spans}
+    return (ahead.groupBy(F.date_add("day", F.col("later")).alias("day"))
+            .agg(F.min("later").alias("later"), *[F.hll_sketch_estimate(x).alias(f"users_{n}") for n, x in within.items()])
+            .where("later = 0").drop("later"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import behaviour as ops
 from clicktrail.operators.funnels import funnel_steps
+from clicktrail.operators.orders import payment_delay as delay_of_payments
 from clicktrail.operators.sessions import page_visits
 from clicktrail.plans import inputs
 
@@ -44,3 +45,8 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that go through each funnel's pages in order, step by step."""
     visits = page_visits(inputs.actions(spark, folder))
     return ops.session_funnel(visits, funnel_steps(inputs.funnels(spark, folder)))
+
+
+def payment_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay unpaid, with recent orders counted fairly."""
+    return delay_of_payments(inputs.actions(spark, folder))
