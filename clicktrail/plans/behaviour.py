@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.operators import attribution
 from clicktrail.operators import behaviour as ops
 from clicktrail.operators.funnels import funnel_steps
 from clicktrail.operators.orders import payment_delay as delay_of_payments
@@ -50,3 +51,8 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def payment_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How long orders stay unpaid, with recent orders counted fairly."""
     return delay_of_payments(inputs.actions(spark, folder))
+
+
+def page_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page contributes to payments, judged by all paths through the shop."""
+    return attribution.page_attribution(attribution.paid_paths(inputs.actions(spark, folder)))
