@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from clicktrail.config import checkpointed
+
 
 def action_type_counts(actions: DataFrame) -> DataFrame:
     """Rows per log date and raw action type text (NULL is a value)."""
@@ -114,3 +116,51 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     w = Window.orderBy(F.col("searches").desc(), F.col("keyword").asc())
     return top.select(F.row_number().over(w).alias("rank"), "keyword", "searches",
                       "sessions")
+
+
+def traffic_alerts(actions: DataFrame, times_spread: float = 5) -> DataFrame:
+    """Hours in which a type of action is far from its usual number.
+
+    Returns (action_type, hour, actions, usual, spread). ``usual`` is the median of
+    the type's counts at that hour of the day, ``spread`` the median distance from
+    it, 1 at least; an hour is listed if it is more than ``times_spread`` spreads
+    away. Every hour between the first and the last action counts, also without
+    actions. Copies (equal seq) count once; types are lower-case without spaces
+    around them, and NULL is a type.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    counts = (actions.where("action_time is not null")
+              .select("seq", F.trim(F.lower("click_category_id")).alias("action_type"),
+                      F.timestamp_diff("HOUR", epoch, F.col("action_time")).alias("hour"))
+              .dropDuplicates(["seq"]).groupBy("action_type", "hour").agg(F.count("*").alias("actions")))
+    counts = checkpointed(counts)
+    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
+    hours = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+    grid = counts.select("action_type").distinct().select("action_type", F.explode(hours).alias("hour"))
+    grid = (grid.withColumn("actions", F.lit(0).cast("long")).unionByName(counts)
+            .groupBy("action_type", "hour").agg(F.sum("actions").alias("actions")))
+    same_hour = Window.partitionBy("action_type", F.pmod("hour", F.lit(24)))
+    usual = grid.withColumn("usual", F.median("actions").over(same_hour))
+    distance = F.abs(F.col("actions") - F.col("usual"))
+    return (usual.withColumn("spread", F.greatest(F.median(distance).over(same_hour), F.lit(1.0)))
+            .where(distance > F.lit(times_spread) * F.col("spread"))
+            .select("action_type", F.timestamp_add("HOUR", F.col("hour"), epoch).alias("hour"), "actions", "usual", "spread"))
+
+
+def lookup_gaps(actions: DataFrame, areas: DataFrame, products: DataFrame) -> DataFrame:
+    """Clicked cities and products that their table does not list exactly once.
+
+    Returns (lookup, id, listings, clicks): clicks without a listing are lost to
+    reports that look the id up, those with several are counted as often. Clicks
+    without a city have the id NULL.
+    """
+    clicks = (actions.where("click_product_id is not null").groupBy("city_id", "click_product_id")
+              .agg(F.count("*").alias("clicks")))
+
+    def gaps(lookup: str, clicked: str, table: DataFrame, listed: str) -> DataFrame:
+        listings = table.groupBy(F.col(listed).alias("id")).agg(F.count("*").alias("listings"))
+        return (clicks.groupBy(F.col(clicked).alias("id")).agg(F.sum("clicks").alias("clicks"))
+                .join(listings, "id", "left").fillna(0, ["listings"]).where("listings <> 1")
+                .select(F.lit(lookup).alias("lookup"), "id", "listings", "clicks"))
+    return gaps("city", "city_id", areas, "city_id").unionByName(
+        gaps("product", "click_product_id", products, "product_id"))

@@ -26,3 +26,13 @@ def redelivered_rows(spark: SparkSession, folder: str) -> DataFrame:
 def top_search_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most searched keywords after folding case, spacing and Unicode form."""
     return quality.top_search_keywords(inputs.actions(spark, folder), k)
+
+
+def traffic_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with far more or fewer actions of a type than usual."""
+    return quality.traffic_alerts(inputs.actions(spark, folder))
+
+
+def lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities and products whose clicks the hot products report loses or multiplies."""
+    return quality.lookup_gaps(inputs.actions(spark, folder), inputs.areas(spark, folder), inputs.products(spark, folder))
