@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.config import checkpointed
 from clicktrail.functions.labels import DEFAULT_TIERS, area_level, seller_type
 from clicktrail.functions.numbers import parse_bigint
 from clicktrail.operators.ordered import ordered_row_number
@@ -82,8 +83,10 @@ def product_rank(clicks: DataFrame, partition: tuple[str, ...] = ("area_name",))
     """Number every group within its area: clicks desc, name, raw flag, NULLs last.
 
     Ranks are unique (1, 2, 3, ... without ties). An area is ranked in parts of
-    equal clicks and first letters, so no task sorts a whole dominant area.
+    equal clicks and first letters, so no task sorts a whole dominant area. The
+    counts are stored, as sizing the parts reads them too.
     """
+    clicks = checkpointed(clicks)
     parts = {"_clicks": (F.col("click_num"), F.col("_clicks").desc()),
              "_letters": (F.substring("product_name", 1, 2), F.col("_letters").asc_nulls_last())}
     return ordered_row_number(clicks, list(partition), _rank_order(), parts, name="product_rank")

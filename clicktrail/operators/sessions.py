@@ -8,7 +8,7 @@ one second. Page ids stay text: '07' and ' 7' are not '7'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rounded_percent
@@ -70,8 +70,8 @@ def transition_counts(transitions: DataFrame) -> DataFrame:
 
 def transition_rates(counts: DataFrame) -> DataFrame:
     """Each pair's share of all departures from its source page, as a percent."""
-    departures = counts.groupBy("src").agg(F.sum("n").cast("long").alias("departures"))
-    return (counts.join(departures, "src")
+    departures = F.sum("n").over(Window.partitionBy("src")).cast("long")
+    return (counts.withColumn("departures", departures)
             .select("src", "dst", "n", "departures",
                     rounded_percent("n", "departures").alias("pct")))
 

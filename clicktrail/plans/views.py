@@ -3,8 +3,7 @@
 Some teams keep their reports as SQL text. ``register_views`` names any
 DataFrames (catalog tables, JDBC tables, Parquet folders) as temporary views,
 and ``HOT_PRODUCTS_SPARK_SQL`` states the report over them; Catalyst plans it
-exactly like the DataFrame version (pre-aggregation is left to the optimiser
-here, so the joins see every action row).
+exactly like the DataFrame version.
 """
 
 from __future__ import annotations
@@ -13,27 +12,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.functions.labels import DEFAULT_TIERS, OTHER_TIER
 from clicktrail.plans import inputs
 
-# The report in Spark SQL over views actions, areas and products; {k} is the
-# number of products kept per area.
+# The report in Spark SQL over the views that ``hot_products_by_sql`` names; {k} is
+# the number of products kept per area and {tier} the CASE over area names.
+# Actions are counted per city and product before they meet the other tables.
 HOT_PRODUCTS_SPARK_SQL = """
-WITH clicks AS (
-  SELECT c.area_name, p.product_name, p.extend_info, count(*) AS click_num
-  FROM actions a
-  JOIN areas c ON a.city_id = c.city_id
-  JOIN products p ON a.click_product_id = p.product_id
+WITH counted AS (
+  SELECT city_id, click_product_id, count(*) AS n FROM clicktrail_actions
+  WHERE city_id IS NOT NULL AND click_product_id IS NOT NULL
+  GROUP BY city_id, click_product_id),
+clicks AS (
+  SELECT c.area_name, p.product_name, p.extend_info, sum(a.n) AS click_num
+  FROM counted a
+  JOIN clicktrail_areas c ON a.city_id = c.city_id
+  JOIN clicktrail_products p ON a.click_product_id = p.product_id
   GROUP BY c.area_name, p.product_name, p.extend_info),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY area_name ORDER BY click_num DESC,
            product_name ASC NULLS LAST, extend_info ASC NULLS LAST) AS product_rank
   FROM clicks)
-SELECT CASE WHEN area_name IN ('华北地区', '东北地区') THEN 'A'
-            WHEN area_name IN ('华东地区', '华中地区') THEN 'B'
-            WHEN area_name IN ('华南地区', '西南地区') THEN 'C'
-            ELSE 'D' END AS area_level,
+SELECT {tier} AS area_level,
        area_name, product_name, click_num,
-       CASE WHEN coalesce(trim(extend_info) RLIKE '^\\\\+?0*1(\\\\.0*)?$', false)
+       CASE WHEN coalesce(trim(extend_info) RLIKE '^\\\\+?0*1(\\\\.0*)?\\\\z', false)
             THEN '自营' ELSE '第三方' END AS seller_type,
        product_rank
 FROM ranked WHERE product_rank <= {k}
@@ -48,9 +50,14 @@ def register_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> None
         df.createOrReplaceTempView(name)
 
 
+def _tier_case() -> str:
+    cases = " ".join(f"WHEN '{area}' THEN '{tier}'" for area, tier in DEFAULT_TIERS.items())
+    return f"CASE area_name {cases} ELSE '{OTHER_TIER}' END"
+
+
 def hot_products_by_sql(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The hot products report run as Spark SQL over views of the folder's tables."""
-    register_views(spark, {"actions": inputs.actions(spark, folder),
-                           "areas": inputs.areas(spark, folder),
-                           "products": inputs.products(spark, folder)})
-    return spark.sql(HOT_PRODUCTS_SPARK_SQL.format(k=int(k)))
+    register_views(spark, {"clicktrail_actions": inputs.actions(spark, folder),
+                           "clicktrail_areas": inputs.areas(spark, folder),
+                           "clicktrail_products": inputs.products(spark, folder)})
+    return spark.sql(HOT_PRODUCTS_SPARK_SQL.format(k=int(k), tier=_tier_case()))

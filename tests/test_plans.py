@@ -42,3 +42,9 @@ def test_sessions_are_paired_in_parts_that_rows_decide(spark):
     plan = _plan(sops.page_transitions(visits))
     assert "hashpartitioning(session_id" in plan and "_part" in plan
     assert "rangepartitioning" not in plan and "SPARK_PARTITION_ID" not in plan
+
+
+def test_funnel_reports_pair_visits_once(spark):
+    for report in (sessions.page_conversion_from_table, sessions.page_conversion_per_date, products.product_rank):
+        plan = _plan(report(spark, data_dir("sf0.01")))
+        assert "_border" not in plan and plan.count("user_actions.parquet") <= 1
