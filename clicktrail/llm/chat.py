@@ -29,6 +29,11 @@ _TURNS = T.ArrayType(T.StructType([T.StructField("role", T.StringType()),
                                    T.StructField("text", T.StringType())]))
 
 
+# What a transcript adds to the training of the model at most.
+EXCERPT_TURNS, EXCERPT_CHARACTERS = 50, 2000
+_STEPS = 1 << 30
+
+
 class ChatModel(NamedTuple):
     """States are (role, 0 for a first line, 1 for others); all values are log odds."""
 
@@ -43,12 +48,17 @@ class ChatModel(NamedTuple):
 def fit_chat_model(labelled: DataFrame, most: int = 2000) -> ChatModel:
     """Count the model on ``labelled``: transcript_id and turns (role, text).
 
-    A turn's text is what stands in the transcript, marker included. ``most``
-    transcripts, chosen by a hash of their ids, are brought to the driver.
-    Turns without role or text are left out.
+    A turn's text is what stands in the transcript, marker included. About ``most``
+    transcripts, chosen by a hash of their ids, are brought to the driver, of each
+    the first EXCERPT_TURNS turns and EXCERPT_CHARACTERS of every turn. Turns
+    without role or text are left out.
     """
-    rows = (labelled.where("size(turns) > 0").orderBy(F.xxhash64("transcript_id"), "transcript_id")
-            .limit(most).select("turns").collect())
+    labelled = labelled.where("size(turns) > 0")
+    share = min(1.0, most / max(1, labelled.count()))
+    chosen = F.pmod(F.xxhash64("transcript_id"), F.lit(_STEPS)) < int(share * _STEPS)
+    excerpt = F.transform(F.slice("turns", 1, EXCERPT_TURNS), lambda turn: F.struct(
+        turn["role"].alias("role"), F.substring(turn["text"], 1, EXCERPT_CHARACTERS).alias("text")))
+    rows = labelled.where(chosen).select(excerpt.alias("turns")).limit(2 * most).collect()
     chats = [[(t.role, (t.text or "").split("\n")) for t in r.turns if t.role and t.text] for r in rows]
     roles = sorted({role for chat in chats for role, _ in chat})
     states = [(role, more) for role in roles for more in (0, 1)]
