@@ -1,8 +1,10 @@
 """Documents that hold passages of benchmark items, by one word automaton.
 
-Every window of consecutive item words is a key of an Aho-Corasick automaton
-over word numbers. A document is scanned once; each hit word is reported with
-its place in the original text.
+The automaton (Aho-Corasick, over words) does not hold every window of
+consecutive item words: each item is cut into blocks of half a window, so that any
+window holds one whole block, and only blocks are keys. Where one is found, the
+words around it decide whether a whole window stands there. A document is scanned
+once; each hit word is reported with its place in the original text.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -21,7 +24,9 @@ from pyspark.sql import types as T
 
 from clicktrail.llm.text import NOT_ALPHANUMERIC, chunks, stored
 
-AUTOMATON_BYTES = 2 << 20
+# Item texts of one automaton; a task needs about 35 bytes of memory for each of them.
+AUTOMATON_BYTES = 8 << 20
+_ALPHABET = 63
 _FOLD = bytes(0x20 if b in NOT_ALPHANUMERIC else b for b in range(256)).lower()
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010FFFF]+")
 _HIT = T.StructType([T.StructField(name, T.LongType()) for name in ("word", "start", "end")])
@@ -76,28 +81,72 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     return result.withColumn("contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words")))
 
 
+class _Items(NamedTuple):
+    """Benchmark items as strings in which every word has ``width`` characters."""
+
+    codes: dict[bytes, str]
+    width: int
+    ids: list[str | None]
+    texts: list[str]
+    blocks: ahocorasick.Automaton | None
+
+
 @lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str | None, str], ...],
-               window: int) -> tuple[dict[bytes, int], ahocorasick.Automaton | None]:
-    """Word numbers, and the automaton of all windows with their length and items."""
-    numbers: dict[bytes, int] = {}
-    keys: dict[tuple[int, ...], set[str]] = defaultdict(set)
-    for item, text in items:
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in text.encode().translate(_FOLD).split()]
-        for i in range(max(1, len(words) - window + 1)) if words else ():
-            keys[tuple(words[i:i + window])] |= {item} - {None}
-    if not keys:
-        return numbers, None
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for key, owners in keys.items():
-        automaton.add_word(key, (len(key), owners))
-    automaton.make_automaton()
-    return numbers, automaton
+def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> _Items:
+    """The items, and the automaton of their blocks.
+
+    The first, second, ... character of a word come from different alphabets, so
+    matches always begin with a word, and no node of the automaton has more than
+    _ALPHABET children. The value of a block is its length and all its places:
+    item and character there. An item shorter than a window is one block.
+    """
+    split = [text.encode().translate(_FOLD).split() for _, text in items]
+    known = dict.fromkeys(word for words in split for word in words)
+    width = next(n for n in range(1, 5) if _ALPHABET ** n >= len(known))
+    for number, word in enumerate(known):
+        known[word] = "".join(chr(1 + k * _ALPHABET + number // _ALPHABET ** k % _ALPHABET) for k in range(width))
+    texts = ["".join([known[word] for word in words]) for words in split]
+    block = (window + 1) // 2 * width
+    places: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for item, text in enumerate(texts):
+        if len(text) >= window * width:
+            for at in range(0, len(text) - block + 1, block):
+                places[text[at:at + block]].append((item, at))
+        elif text:
+            places[text].append((item, 0))
+    automaton = ahocorasick.Automaton() if places else None
+    for key, found in places.items():
+        automaton.add_word(key, (len(key), found))
+    if automaton:
+        automaton.make_automaton()
+    return _Items(known, width, [item for item, _ in items], texts, automaton)
+
+
+def _found(items: _Items, words: list[bytes], window: int) -> tuple[np.ndarray, set[str]]:
+    """Numbers of the words that lie in a window of an item, and these items' ids."""
+    width, reach = items.width, (window - (window + 1) // 2) * items.width
+    own, code = "\xff" * width, items.codes.get
+    own = "".join([code(word, own) for word in words])
+    marks, ids = np.zeros(len(words) + 1, np.int64), set()
+    for last, (length, places) in items.blocks.iter(own):
+        start = last + 1 - length
+        for item, at in places:
+            text, low, high = items.texts[item], 0, length
+            while low > -reach and at + low > 0 < start + low and (
+                    text[at + low - width:at + low] == own[start + low - width:start + low]):
+                low -= width
+            while high < length + reach and at + high < len(text) and (
+                    text[at + high:at + high + width] == own[start + high:start + high + width]):
+                high += width
+            if high - low >= min(window * width, len(text)):
+                marks[(start + low) // width] += 1
+                marks[(start + high) // width] -= 1
+                ids.add(items.ids[item])
+    return np.flatnonzero(np.cumsum(marks)), ids - {None}
 
 
 def _scan(batches: Iterable[pa.RecordBatch], items: tuple, window: int) -> Iterator[pa.RecordBatch]:
-    numbers, automaton = _automaton(items, window)
-    number = numbers.get
+    benchmark = _automaton(items, window)
     hit_type = pa.list_(pa.struct([("word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
     for piece, data, bounds in chunks(batches):
         raw, ends = data.tobytes().translate(_FOLD), bounds.tolist()
@@ -105,14 +154,7 @@ def _scan(batches: Iterable[pa.RecordBatch], items: tuple, window: int) -> Itera
         for start, end in zip(ends, ends[1:]):
             words = raw[start:end].split()
             counts.append(len(words))
-            found, who = np.zeros(0, np.int64), set()
-            if automaton and words:
-                marks = np.zeros(len(words) + 1, np.int64)
-                for last, (length, ids) in automaton.iter(tuple([number(w, 0) for w in words])):
-                    marks[last + 1 - length] += 1
-                    marks[last + 1] -= 1
-                    who |= ids
-                found = np.flatnonzero(np.cumsum(marks))
+            found, who = _found(benchmark, words, window) if benchmark.blocks and words else ((), ())
             hits.append(_places(data[start:end].tobytes().decode(), found) if len(found) else [])
             owners.append(sorted(who))
         yield pa.RecordBatch.from_arrays(

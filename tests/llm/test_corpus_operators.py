@@ -7,6 +7,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,7 +136,7 @@ def test_contamination_equals_brute_force(spark, monkeypatch, part_bytes):
         assert all(split(text[h.start:h.end]) == [own[h.word]] for h in row.hits)
 
 
-@pytest.mark.parametrize("part_bytes", [2 << 20, 100])
+@pytest.mark.parametrize("part_bytes", [20 << 20, 100])
 def test_contamination_of_rows_with_repeated_and_null_ids(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(contamination, "AUTOMATON_BYTES", part_bytes)
     chance = random.Random(5)
@@ -262,3 +263,22 @@ def test_nearest_vectors_of_repeated_rows_and_ids(spark):
     other = [(1, (-np.array(vectors[0][1])).tolist())]
     found = nearest_vectors(spark.createDataFrame(vectors[:8] + other, schema), F.col("vec_id") == 0, probed=1.0).collect()
     assert len({r.vec_id for r in found}) == 5
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 6])
+def test_blocks_find_every_window(window):
+    chance = random.Random(window)
+    for _ in range(1500):
+        items = tuple((str(i), " ".join(chance.choices("abc", k=chance.randint(0, 3 * window)))) for i in range(3))
+        text = chance.choices("abcd", k=30)
+        batch = pa.RecordBatch.from_pydict({"text": [" ".join(text)]})
+        row = next(contamination._scan([batch], items, window)).to_pylist()[0]
+        hit, owners = set(), set()
+        for name, item in items:
+            item = item.split()
+            n = min(window, len(item))
+            for i, j in ((i, j) for i in range(31 - n) for j in range(len(item) - n + 1) if n):
+                if text[i:i + n] == item[j:j + n]:
+                    hit |= set(range(i, i + n))
+                    owners.add(name)
+        assert ([h["word"] for h in row["hits"]], row["items"]) == (sorted(hit), sorted(owners))
