@@ -49,10 +49,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def joinable(df: DataFrame, purpose: str, rows: int = 500_000) -> DataFrame:
-    """``df``, stored, for a join with a large table: broadcast only up to ``rows`` rows."""
+def joinable(df: DataFrame, purpose: str, rows: int = 500_000, stored_bytes: int = 64 << 20) -> DataFrame:
+    """``df``, stored, for a join with a large table.
+
+    It is broadcast only up to ``rows`` rows and ``stored_bytes`` bytes of files.
+    """
     df = stored(df, purpose)
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return F.broadcast(df) if size <= stored_bytes and df.limit(rows + 1).count() <= rows else df
 
 
 def mix(x: np.ndarray) -> np.ndarray:
