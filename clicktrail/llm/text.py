@@ -55,7 +55,7 @@ def joinable(df: DataFrame, purpose: str, rows: int = 500_000, stored_bytes: int
     It is broadcast only up to ``rows`` rows and ``stored_bytes`` bytes of files.
     """
     df = stored(df, purpose)
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(df) if size <= stored_bytes and df.limit(rows + 1).count() <= rows else df
 
 
