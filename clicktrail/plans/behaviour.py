@@ -8,6 +8,7 @@ from clicktrail.operators import attribution
 from clicktrail.operators import behaviour as ops
 from clicktrail.operators.funnels import funnel_steps
 from clicktrail.operators.orders import payment_delay as delay_of_payments
+from clicktrail.operators.sequences import frequent_sequences
 from clicktrail.operators.sessions import page_visits
 from clicktrail.plans import inputs
 
@@ -48,6 +49,11 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.session_funnel(visits, funnel_steps(inputs.funnels(spark, folder)))
 
 
+def frequent_funnels(spark: SparkSession, folder: str, min_share: float = 0.1) -> DataFrame:
+    """Page sequences that many sessions go through in order: the funnels worth measuring."""
+    return frequent_sequences(page_visits(inputs.actions(spark, folder)), min_share)
+
+
 def payment_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How long orders stay unpaid, with recent orders counted fairly."""
     return delay_of_payments(inputs.actions(spark, folder))
