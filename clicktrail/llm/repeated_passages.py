@@ -6,7 +6,8 @@ Case, punctuation and white space do not count.
 
 A run of n words is looked at only if its anchor, the smallest hash among the
 shorter runs inside it, stands somewhere else too. Equal runs have equal
-anchors, so none is missed, and most of the text never leaves its task.
+anchors, so none is missed, and most of the text never leaves its task. A line is
+its own anchor.
 """
 
 from __future__ import annotations
@@ -116,9 +117,20 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.flatnonzero(whole), least[whole], hashes[around == hashes]
 
 
+def _lines(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of all lines, the words behind them, and the digests of the lines."""
+    line = np.cumsum(data == ord("\n"))[words.start]
+    opens = np.ones(len(line), bool)
+    opens[1:] = (line[1:] != line[:-1]) | (words.row[1:] != words.row[:-1])
+    begin = np.flatnonzero(opens)
+    end = np.append(begin, len(line))[1:]
+    return begin, end, mix(sequence_sums(words.hash, begin, end) + np.uint64(1))
+
+
 def _anchor_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for _, data, bounds in chunks(batches):
-        found = _anchors(_passage_words(data, bounds), size)[2]
+        words = _passage_words(data, bounds)
+        found = np.concatenate([_anchors(words, size)[2], _lines(words, data)[2]])
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
 
 
@@ -135,20 +147,22 @@ def _shared_anchors(texts: DataFrame, size: int) -> np.ndarray:
     return shared.ravel()
 
 
+def _is_shared(anchors: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    bit = anchors >> np.uint64(64 - ANCHOR_BITS)
+    return shared[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
 def _run_rows(batches: Iterable[pa.RecordBatch], size: int, shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every line, and, with 0 line_words, every run of ``size`` words whose anchor is shared."""
+    """Lines, and, with 0 line_words, runs of ``size`` words; all whose anchor is shared."""
     for piece, data, bounds in chunks(batches):
         words = _passage_words(data, bounds)
-        line = np.cumsum(data == ord("\n"))[words.start]
-        opens = np.ones(len(line), bool)
-        opens[1:] = (line[1:] != line[:-1]) | (words.row[1:] != words.row[:-1])
-        lines = np.flatnonzero(opens)
-        begin, anchor, _ = _anchors(words, size)
-        bit = anchor >> np.uint64(64 - ANCHOR_BITS)
-        begin = begin[shared[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
-        begin, end = np.concatenate([lines, begin]), np.concatenate([np.append(lines, len(line))[1:], begin + size])
-        row, is_line = words.row[begin], np.arange(len(begin)) < len(lines)
-        digest = mix(sequence_sums(words.hash, begin, end) + is_line.astype(np.uint64))
+        line, line_end, line_digest = _lines(words, data)
+        again = _is_shared(line_digest, shared)
+        run, anchor, _ = _anchors(words, size)
+        run = run[_is_shared(anchor, shared)]
+        begin, end = np.concatenate([line[again], run]), np.concatenate([line_end[again], run + size])
+        digest = np.concatenate([line_digest[again], mix(sequence_sums(words.hash, run, run + size))])
+        row, is_line = words.row[begin], np.arange(len(begin)) < np.count_nonzero(again)
         yield pa.RecordBatch.from_arrays(
             [piece.column(0).take(pa.array(row)),
              pa.array(begin - (np.cumsum(words.per_row) - words.per_row)[row], pa.int32()),
