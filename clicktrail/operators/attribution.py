@@ -24,15 +24,18 @@ def paid_paths(actions: DataFrame, payment: str = "pay") -> DataFrame:
     """Visits up to each session's first payment: (session_id, page_id, action_time, seq, paid).
 
     ``paid`` says whether the session has a payment. Visits need a session, a page
-    and a time; copies (equal seq) are one visit.
+    and a time; copies (equal seq) are one visit. Visits stay spread by session and
+    hour, so that a session with a large share of them is never in one task.
     """
-    at = F.struct("action_time", "seq")
+    at, spread = F.struct("action_time", "seq"), ["session_id", "_hour"]
     visits = (actions.where("session_id <> '' and page_id <> '' and action_time is not null")
-              .select("session_id", "page_id", "action_time", "seq",
-                      F.col("click_category_id").eqNullSafe(payment).alias("pays")).dropDuplicates(["seq"]))
+              .select("session_id", part_of_time().alias("_hour"), "page_id", "action_time", "seq",
+                      F.col("click_category_id").eqNullSafe(payment).alias("pays"))
+              .repartition(*spread).dropDuplicates([*spread, "seq"]))
     visits = checkpointed(visits)
     first = visits.where("pays").groupBy("session_id").agg(F.min(at).alias("_until"))
-    return (visits.join(first, "session_id", "left").where(F.col("_until").isNull() | (at <= F.col("_until")))
+    until = visits.select(*spread).distinct().join(first, "session_id")
+    return (visits.join(until, spread, "left").where(F.col("_until").isNull() | (at <= F.col("_until")))
             .select("session_id", "page_id", "action_time", "seq", F.col("_until").isNotNull().alias("paid")))
 
 

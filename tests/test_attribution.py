@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.operators.attribution import page_attribution, paid_paths
 from clicktrail.plans.behaviour import page_attribution as attribution_of_folder
@@ -83,3 +84,18 @@ def test_credits_add_up_to_the_paid_sessions(spark):
     paid = paid_paths(spark.read.parquet(f"{data_dir('sf0.001')}/user_actions.parquet")).where("paid")
     assert sum(r.credit for r in rows) == pytest.approx(paid.select("session_id").distinct().count())
     assert all(-1e-9 <= r.effect <= 1 + 1e-9 for r in rows)
+
+
+def test_a_session_with_most_visits_spreads_over_tasks(spark):
+    df = actions(spark, [[str(k % 7) for k in range(600)], ["1", "2!"]])
+    with_tasks = paid_paths(df).withColumn("task", F.spark_partition_id())
+    # As with tables too large to broadcast.
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        per_task = [r["count"] for r in with_tasks.groupBy("task").count().collect()]
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert sum(per_task) == 602 and max(per_task) < 300
