@@ -23,13 +23,17 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     event_day is the day it happened (NULL without a time), ``date`` stays the log
     day. ``reason`` says why an action is unusable: no_session, no_page or bad_time,
     the first that applies; usable ones have NULL. Action types are lower-case
-    without spaces around them. Copies of an action (equal seq) are in one log day.
+    without spaces around them. Copies of an action (equal seq) are in one log day and
+    happened on one day. Rows are dealt out once, by event_day and position: tasks that
+    write them by day have few days each, and no day is in one task.
     """
     reason = (F.when(F.coalesce("session_id", F.lit("")) == "", "no_session")
               .when(F.coalesce("page_id", F.lit("")) == "", "no_page")
               .when(F.col("action_time").isNull(), "bad_time"))
-    return (actions.dropDuplicates(["seq"]).withColumn("click_category_id", F.trim(F.lower("click_category_id")))
-            .withColumns({"event_day": F.to_date("action_time"), "reason": reason}))
+    spread = ["event_day", "_share"]
+    return (actions.withColumns({"event_day": F.to_date("action_time"), "_share": F.pmod("seq", F.lit(16))})
+            .repartition(*spread).dropDuplicates([*spread, "seq"]).drop("_share")
+            .withColumns({"click_category_id": F.trim(F.lower("click_category_id")), "reason": reason}))
 
 
 def late_arrivals(actions: DataFrame) -> DataFrame:

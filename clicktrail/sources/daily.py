@@ -20,11 +20,13 @@ _LOAD = "load_id"
 
 
 def store_log_days(rows: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Store ``rows`` below ``root`` as all there is of the log days in their ``date``."""
+    """Store ``rows`` below ``root`` as all there is of the log days in their ``date``.
+
+    Every task writes a file for each value of ``partition_by`` among its rows, so
+    rows should come dealt out by these columns.
+    """
     spark, load = rows.sparkSession, f"load-{uuid.uuid4().hex}"
     path = f"{root}/rows/{_LOAD}={load}"
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
     days = spark.read.schema(rows.schema).parquet(path).select("date").distinct()
     (days.select("date", F.lit(load).alias(_LOAD), F.lit(time.time_ns()).alias("loaded_at"))

@@ -7,6 +7,7 @@ import itertools
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from clicktrail.config import scratch_path
 from clicktrail.operators.sketches import active_users
@@ -75,6 +76,19 @@ def test_a_corrected_log_day_replaces_the_earlier_one(spark, actions):
     assert loaded(spark, root)[0] == {(0, 0, "click"), (1, 0, None), (7, 2, "click")}
 
 
+def test_a_load_moves_its_rows_once(spark, monkeypatch):
+    given = spark.createDataFrame([action(seq, 0, seq % 3) for seq in range(50)], ACTION_SCHEMA)
+    written, plain = [], DataFrameWriter.parquet
+
+    def parquet(writer, path, *args, **kwargs):
+        written.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        plain(writer, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    warehouse.load_clean_actions(given, scratch_path(spark, "clean"))
+    assert written[0].count("Repartition") + written[0].count("Rebalance") == 1
+    assert "_share" in written[0].split("Repartition")[1]
+
+
 def test_clean_table_reads_only_the_days_asked_for(spark, actions):
     root = scratch_path(spark, "clean")
     warehouse.load_clean_actions(actions, root)
