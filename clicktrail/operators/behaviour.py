@@ -24,23 +24,26 @@ def idle_sessions(actions: DataFrame, pause_minutes: int = 30) -> DataFrame:
 
     An action more than ``pause_minutes`` after the user's previous one starts a
     new session. Actions in the same ``pause_minutes`` of the clock always belong
-    together, so only one row for each such slot is put in order.
+    together, so only one row for each such slot is put in order. Actions are counted
+    per slot and recorded id at first; all else works on these counts.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     slot = F.floor(F.timestamp_diff("SECOND", epoch, F.col("action_time")) / (60 * pause_minutes))
     rows = (actions.where("user_id is not null and action_time is not null")
             .select("user_id", slot.alias("slot"), "action_time", "seq",
                     F.when(F.col("session_id") != "", F.col("session_id")).alias("session_id")))
-    slots = rows.groupBy("user_id", "slot").agg(F.min("action_time").alias("first"),
-                                                F.max("action_time").alias("last"))
+    # Nearly all actions differ: counting them before they are dealt out would only fill memory.
+    counts = checkpointed(rows.repartition("user_id", "slot").groupBy("user_id", "slot", "session_id").agg(
+        F.min("action_time").alias("first"), F.max("action_time").alias("last"), F.count_distinct("seq").alias("n")))
+    slots = counts.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     along = Window.partitionBy("user_id").orderBy("slot")
     before = F.lag("last").over(along)
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
     starts = (slots.withColumn("_start", F.when(before.isNull() | (F.col("first") > before + pause),
                                                 F.col("first")))
               .select("user_id", "slot", F.max("_start").over(along).alias("first_time")))
-    return (rows.join(starts, ["user_id", "slot"]).groupBy("user_id", "first_time")
-            .agg(F.max("action_time").alias("last_time"), F.count_distinct("seq").alias("actions"),
+    return (counts.join(starts, ["user_id", "slot"]).groupBy("user_id", "first_time")
+            .agg(F.max("last").alias("last_time"), F.sum("n").alias("actions"),
                  F.count_distinct("session_id").alias("recorded_ids")))
 
 

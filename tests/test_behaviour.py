@@ -41,6 +41,14 @@ def test_a_pause_must_be_longer_than_the_limit(spark):
     assert rows(behaviour.idle_sessions(df, pause_minutes=31)) == [(1, minute(0), minute(70), 4, 2)]
 
 
+def test_rebuilt_sessions_work_on_counts_of_actions(spark):
+    df = actions(spark, *[(k // 10, {"session_id": str(k % 2)}) for k in range(200)])
+    found = behaviour.idle_sessions(df)
+    assert rows(found) == [(1, minute(0), minute(19), 200, 2)]
+    # No row of an action is multiplied to count several columns.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_weeks_start_on_monday(spark):
     df = actions(spark, (0, {}), (20, {}), (20, {}), (5, {"user_id": 2}), (15, {"user_id": 3}))
     assert rows(behaviour.user_retention(df)) == [
