@@ -9,6 +9,11 @@ depends on the size band of the larger set; a smaller set also signs for the
 next band if similar partners can lie there. A set signs only as many of the n
 parts as the differences to its largest similar partner there call for.
 
+Two empty cells say nothing: sets that have only these in common would all share
+a signature. So they are left out, and there are some parts to spare. A set with
+more such parts than that also signs in another layout, which cuts the domain anew.
+Two similar sets share a signature in the first layout that suits either of them.
+
 Sets with a signature in common are first compared by parities: each set has some
 bits per element, which say whether the elements that fall on a bit are odd in
 number. Sets with k differences differ in at most k bits, so this rules out
@@ -22,7 +27,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +43,7 @@ from clicktrail.llm.text import (
 BAND_GROWTH = 1.4
 BLOCK_SHINGLES = 1 << 17
 BLOCK_MEMBERS = 1024
+LAYOUTS = 32
 _CELLS = 3
 
 
@@ -106,28 +113,35 @@ def _parities(rows: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> pa.Arr
         None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(odd)])
 
 
-def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest size, number of parts and spare parts of each size band.
+@cache
+def _parts(low: int, high: int, percent: int) -> tuple[int, int]:
+    """Number of parts for sets of ``low`` to ``high`` elements, and how many of them are spare.
 
-    No parts: only equal sets are similar. Two sets may agree only on parts
-    where both have nothing; spare parts are added so that this needs more
-    such parts than nearly any set has.
+    No parts: only equal sets are similar. More spare parts mean fewer sets that
+    need another layout; the number chosen gives the fewest signatures in all.
     """
-    lows, parts, spares = [1], [], []
+    differences = 2 * high * (100 - percent) // (100 + percent)
+    if not differences:
+        return 0, 0
+    base = differences // 2 + 1
+
+    def signed(spare: int) -> float:
+        n = base + spare
+        bare = n * _CELLS * (1 - (_CELLS - 1) / _CELLS / n) ** low
+        suits = math.erfc((bare - spare - 0.5) / math.sqrt(2 * bare + 1e-9)) / 2
+        return n / max(suits, 1e-9)
+
+    spare = min(range(base + 8), key=signed)
+    return base + spare, spare
+
+
+def _bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest size, number of parts and spare parts of each size band."""
+    lows = [1]
     while lows[-1] <= largest:
-        low = lows[-1]
-        lows.append(max(low + 1, int(low * BAND_GROWTH)))
-        differences = 2 * (lows[-1] - 1) * (100 - percent) // (100 + percent)
-        base, spare = differences // 2 + 1, 0
-        while differences and spare < 64:
-            n = base + spare
-            bare = n * _CELLS * math.exp(-low * (_CELLS - 1) / _CELLS / n)
-            if bare < 1e-3 or spare >= bare + 2 * math.sqrt(bare):
-                break
-            spare += 1
-        parts.append(base + spare if differences else 0)
-        spares.append(spare)
-    return np.array(lows), np.array(parts), np.array(spares)
+        lows.append(max(lows[-1] + 1, int(lows[-1] * BAND_GROWTH)))
+    parts = [_parts(low, above - 1, percent) for low, above in pairwise(lows)]
+    return np.array(lows), *np.array(parts, np.int64).reshape(-1, 2).T
 
 
 def signatures(rows: np.ndarray, values: np.ndarray, sizes: np.ndarray,
@@ -137,7 +151,6 @@ def signatures(rows: np.ndarray, values: np.ndarray, sizes: np.ndarray,
     # Partners may be larger than any set here.
     lows, parts, spares = _bands(int(sizes.max(initial=0)) * 100 // percent + 1, percent)
     own = np.searchsorted(lows, sizes, "right") - 1
-    spread = mix(values + np.uint64(1))
     for above in range(len(lows)):
         band = np.minimum(own + above, len(parts) - 1)
         signs = (sizes > 0) & (own + above < len(parts)) & (lows[band] * percent <= sizes * 100)
@@ -146,28 +159,43 @@ def signatures(rows: np.ndarray, values: np.ndarray, sizes: np.ndarray,
         partner = np.minimum(lows[band + 1] - 1, sizes * 100 // percent)
         differences = (sizes + partner) * (100 - percent) // (100 + percent)
         n = np.where(signs & (differences > 0), differences // 2 + 1 + spares[band], 0)
-        first = np.cumsum(n) - n
-        part = ((spread >> np.uint64(32)) * parts[band][rows].astype(np.uint64)) >> np.uint64(32)
-        here = part < n[rows]
-        cell = ((spread[here] & np.uint64(0xFFFFFFFF)) * np.uint64(_CELLS)) >> np.uint64(32)
-        index = (first[rows[here]] + part[here].astype(np.int64)) * _CELLS + cell.astype(np.int64)
-        sums = np.zeros(int(n.sum()) * _CELLS, np.uint64)
-        np.add.at(sums, index, values[here])
-        counts = np.bincount(index, minlength=len(sums)).reshape(-1, _CELLS)
-        sums = sums.reshape(-1, _CELLS)
-        owner = np.repeat(np.arange(len(n)), n)
-        place = (np.arange(len(owner)) - first[owner]) * 64 + band[owner]
-        salt = mix(place.astype(np.uint64)[:, None] * np.uint64(_CELLS)
-                   + np.arange(_CELLS, dtype=np.uint64))
-        signature = mix(sums.sum(1, dtype=np.uint64)[:, None] - sums + salt)
-        bare = counts.sum(1)[:, None] == counts
-        many_bare = np.bincount(owner, bare.any(1), len(n)) > spares[band]
-        keep = ~bare | many_bare[owner][:, None]
-        out_rows.append(np.broadcast_to(owner[:, None], keep.shape)[keep])
-        out.append(signature[keep])
+        in_rows, in_values = rows, values
+        for layout in range(LAYOUTS):
+            left = n[in_rows] > 0
+            in_rows, in_values = in_rows[left], in_values[left]
+            if not len(in_rows):
+                break
+            owner, signature, bare = _layout(in_rows, in_values, n, parts[band], band, layout)
+            unsuited = np.bincount(owner, bare.any(1), len(n)) > spares[band]
+            keep = ~bare
+            if layout == LAYOUTS - 1:
+                keep |= unsuited[owner][:, None]
+            out_rows.append(np.broadcast_to(owner[:, None], keep.shape)[keep])
+            out.append(signature[keep])
+            n = np.where(unsuited, n, 0)
     return np.concatenate(out_rows), np.concatenate(out)
 
 
+def _layout(rows: np.ndarray, values: np.ndarray, n: np.ndarray, parts: np.ndarray, band: np.ndarray,
+            layout: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of each signed part, its signatures, and whether the two cells of each are empty."""
+    first = np.cumsum(n) - n
+    spread = mix(values + np.uint64(layout + 1))
+    part = ((spread >> np.uint64(32)) * parts[rows].astype(np.uint64)) >> np.uint64(32)
+    here = part < n[rows]
+    cell = ((spread[here] & np.uint64(0xFFFFFFFF)) * np.uint64(_CELLS)) >> np.uint64(32)
+    index = (first[rows[here]] + part[here].astype(np.int64)) * _CELLS + cell.astype(np.int64)
+    sums = np.zeros(int(n.sum()) * _CELLS, np.uint64)
+    np.add.at(sums, index, values[here])
+    counts = np.bincount(index, minlength=len(sums)).reshape(-1, _CELLS)
+    sums = sums.reshape(-1, _CELLS)
+    owner = np.repeat(np.arange(len(n)), n)
+    place = ((np.arange(len(owner)) - first[owner]) * 64 + band[owner]) * LAYOUTS + layout
+    salt = mix(place.astype(np.uint64)[:, None] * np.uint64(_CELLS)
+               + np.arange(_CELLS, dtype=np.uint64))
+    return owner, mix(sums.sum(1, dtype=np.uint64)[:, None] - sums + salt), counts.sum(1)[:, None] == counts
+
+
 def _signature_rows(batches: Iterable[pa.RecordBatch], words: int,
                     percent: int) -> Iterator[pa.RecordBatch]:
     """Signatures of each distinct set of the task."""
@@ -255,20 +283,46 @@ def _near_links(rows: pa.Table, percent: int) -> pa.RecordBatch:
         links.append(np.stack([ids[own], ids[own + 1]], 1))
     large = np.flatnonzero(np.diff(bounds) > 2)
     for begin, end in zip(bounds[large].tolist(), bounds[large + 1].tolist()):
-        near = []
-        for low in range(begin, end, 256):
-            part = np.arange(low, min(low + 256, end))
-            last = begin + np.searchsorted(n[begin:end], n[part[-1]] * 100 // percent, "right")
-            i, j = np.nonzero(marks.may_link(part[:, None], np.arange(low, last),
-                                             marks.length[low:last].min()))
-            near.append(np.stack([i, j])[:, i < j] + low - begin)
-        label = _groups(end - begin, *np.concatenate(near, 1))
+        if end - begin > 256:
+            first, joined = _spread(marks, begin, end)
+            links.append(np.stack([ids[first], ids[joined]], 1))
+            continue
+        part = np.arange(begin, end)
+        i, j = np.nonzero(marks.may_link(part[:, None], part, marks.length[begin:end].min()))
+        label = _groups(end - begin, i[i < j], j[i < j])
         joined = np.flatnonzero(label != np.arange(end - begin))
         links.append(np.stack([ids[begin + label[joined]], ids[begin + joined]], 1))
     a, b = np.concatenate([np.zeros((0, 2), np.int64), *links]).T
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _spread(marks: _Marks, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links of a large bucket, from the first member of each group to the others.
+
+    A group grows from its latest members, which are compared only with what no
+    group holds yet. So near copies cost a few rounds, not a comparison of all pairs.
+    """
+    left = np.arange(begin, end)
+    first, joined = [left[:0]], [left[:0]]
+    while len(left):
+        root, left = left[0], left[1:]
+        waiting = np.array([root])
+        while len(waiting) and len(left):
+            part, waiting = waiting[:64], waiting[64:]
+            n = marks.n[part]
+            low = np.searchsorted(marks.n[left], -(-n.min() * marks.percent // 100), "left")
+            high = np.searchsorted(marks.n[left], n.max() * 100 // marks.percent, "right")
+            if low == high:
+                continue
+            length = min(marks.length[part].min(), marks.length[left[low:high]].min())
+            near = low + np.flatnonzero(marks.may_link(part[:, None], left[low:high], length).any(0))
+            waiting = np.concatenate([waiting, left[near]])
+            first.append(np.full(len(near), root))
+            joined.append(left[near])
+            left = np.delete(left, near)
+    return np.concatenate(first), np.concatenate(joined)
+
+
 def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member that each of ``size`` members is connected with."""
     label = np.arange(size)

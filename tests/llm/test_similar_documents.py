@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicktrail.llm import similar_documents as module
@@ -95,6 +96,30 @@ def test_similar_sets_always_share_a_signature():
             assert np.intersect1d(found[rows == 0], found[rows == 1]).size
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_sets_share_no_signature(percent):
+    chance = np.random.default_rng(2)
+    sizes = chance.integers(5, 90, 3000)
+    values = chance.integers(0, 1 << 63, sizes.sum(), dtype=np.uint64)
+    _, found = module.signatures(np.repeat(np.arange(len(sizes)), sizes), values, sizes, percent)
+    assert len(np.unique(found)) == len(found)
+
+
+def test_large_bucket_joins_what_all_pairs_would():
+    chance = np.random.default_rng(3)
+    n = np.sort(chance.integers(40, 90, 700))
+    words = np.zeros((len(n), 2), np.uint64)
+    words[350:] = chance.integers(0, 1 << 63, (350, 2), dtype=np.uint64)
+    words[:350, 0] = np.uint64(1) << chance.integers(0, 64, 350).astype(np.uint64)
+    marks = module._Marks(n, pa.array([row.tobytes() for row in words], pa.binary()), 85)
+    i, j = np.nonzero(marks.may_link(np.arange(len(n))[:, None], np.arange(len(n)), 2))
+    alike = (100 * np.minimum(n[i], n[j]) >= 85 * np.maximum(n[i], n[j]))
+    expected = module._groups(len(n), i[alike], j[alike])
+    found = module._groups(len(n), *module._spread(marks, 0, len(n)))
+    assert 1 < len(set(expected.tolist())) < len(n)
+    assert (found == expected).all()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (120, 300)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
