@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clicktrail.operators import sessions as sops
 from clicktrail.sources.action_log import scan_action_log
@@ -105,6 +107,42 @@ def test_late_visits_across_days(spark):
     assert got == {(r.src, r.dst): r.n for r in batch.collect()}
 
 
+def _visit_rows(visits):
+    """Action rows of (seq, session, page, minutes after midnight)."""
+    def row(seq, session, page, minute):
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minute)
+        return (seq, t.date(), 1, session, page, t, None, "click", None, None, None, None, None, None)
+    return [row(*v) for v in visits]
+
+
+def test_earlier_visits_are_read_again_only_for_hours_with_new_ones(spark):
+    def hours(visits, batch):
+        actions = spark.createDataFrame(_visit_rows(visits), running.ACTION_SCHEMA)
+        paired = running._paired_visits(sops.page_visits(actions))
+        return running._session_hours(paired).withColumn("batch_id", F.lit(batch))
+    earlier = hours([(0, "s", "1", 540), (1, "s", "2", 600), (2, "s", "3", 660), (3, "t", "1", 600)], 0)
+    new = hours([(4, "s", "4", 610), (5, "s", "5", 720)], 1)
+    merged = running._merged_hours(earlier.unionByName(new), 1)
+    assert [(r.session_id, r.hour) for r in merged.where("is_shared").collect()] == [("s", 10)]
+
+
+def test_late_visits_in_any_hour_give_the_batch_counts(spark):
+    root = tempfile.mkdtemp(prefix="clicktrail-hours-")
+    chance = random.Random(7)
+    # Visits made up for this test: few per hour, so that many pairs cross hours and days.
+    visits = [(i, chance.choice("st"), chance.choice("123"), chance.randrange(0, 2880, 20))
+              for i in range(90)]
+    frames = [spark.createDataFrame(_visit_rows(visits[i:i + 30]), running.ACTION_SCHEMA)
+              for i in range(0, 90, 30)]
+    _stage(spark, frames, f"{root}/source", 0)
+    running.start_transition_counts(running.action_stream(spark, f"{root}/source/*", 1),
+                                    f"{root}/state", f"{root}/ckpt").awaitTermination()
+    whole = spark.createDataFrame(_visit_rows(visits), running.ACTION_SCHEMA)
+    batch = sops.transition_counts(sops.page_transitions(sops.page_visits(whole)))
+    assert ({(r.src, r.dst): r.n for r in running.running_transition_counts(spark, f"{root}/state").collect()}
+            == {(r.src, r.dst): r.n for r in batch.collect()})
+
+
 def test_raw_text_files_are_ingested_once(spark):
     root = tempfile.mkdtemp(prefix="clicktrail-text-")
     source = os.path.join(root, "landing")
